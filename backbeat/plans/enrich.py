@@ -98,3 +98,18 @@ def run_parse_tags(spark: SparkSession, root: str) -> DataFrame:
 
 def run_tag_status(spark: SparkSession, root: str) -> DataFrame:
     return tag_status(scan_tag_responses(spark, root))
+
+
+# --- Reference SQL (DuckDB dialect) for tests ------------------------------------
+
+ARTISTS_MISSING_GENRES_SQL = """
+SELECT a.artist_id, a.artist_name
+FROM dim_artists a
+WHERE NOT EXISTS (SELECT 1 FROM bridge_artist_genres g WHERE g.artist_id = a.artist_id)
+"""
+
+PENDING_ARTIST_COUNT_SQL = """
+SELECT COUNT(*) AS pending
+FROM dim_artists a
+WHERE NOT EXISTS (SELECT 1 FROM bridge_artist_genres g WHERE g.artist_id = a.artist_id)
+"""

@@ -40,3 +40,25 @@ def run_split_artists_report(spark: SparkSession, root: str) -> DataFrame:
 
 def run_migration_violations(spark: SparkSession, root: str) -> DataFrame:
     return migration_violations(scan_legacy_table(spark, root))
+
+
+# --- Reference SQL (DuckDB dialect) for tests ------------------------------------
+
+LEGACY_TRACKS_SQL = """
+SELECT track_id, track_name, album AS album_name, CAST(duration_s AS BIGINT) * 1000 AS duration_ms
+FROM (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY id) AS rn
+      FROM recently_played_tracks)
+WHERE rn = 1
+"""
+
+LEGACY_PLAYS_SQL = """
+SELECT played_at, track_id FROM recently_played_tracks
+"""
+
+SPLIT_ARTISTS_REPORT_SQL = """
+SELECT id, CAST(i - 1 AS INTEGER) AS pos, trim(pieces[i], ' ') AS artist_name
+FROM (SELECT id, pieces, generate_subscripts(pieces, 1) AS i
+      FROM (SELECT id, string_split(artist, ',') AS pieces
+            FROM recently_played_tracks
+            WHERE artist IS NOT NULL AND artist <> ''))
+"""

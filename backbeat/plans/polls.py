@@ -94,3 +94,51 @@ def run_reject_invalid_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def run_track_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return track_attribute_conflicts(polls_at(spark, root), scan_table(spark, root, "dim_tracks"))
+
+
+# --- Reference SQL (DuckDB dialect) for tests ------------------------------------
+
+_ITEMS_CTE = """
+WITH items AS (
+  SELECT poll_id, listener_id, polled_at, CAST(i - 1 AS INTEGER) AS pos, items[i] AS it
+  FROM (SELECT *, generate_subscripts(items, 1) AS i FROM play_polls)
+)
+"""
+
+FLATTEN_ITEMS_SQL = _ITEMS_CTE + """
+SELECT poll_id, listener_id, polled_at, pos, it.played_at AS played_at_text,
+       it.track.id AS track_id, it.track.name AS track_name, it.track.album.name AS album_name,
+       it.track.duration_ms AS duration_ms,
+       CAST(coalesce(len(it.track.artists), 0) AS INTEGER) AS artist_count
+FROM items
+"""
+
+PROJECT_TRACKS_SQL = _ITEMS_CTE + """
+SELECT DISTINCT it.track.id AS track_id, it.track.name AS track_name,
+       it.track.album.name AS album_name, it.track.duration_ms AS duration_ms
+FROM items
+"""
+
+EXPLODE_ARTISTS_SQL = _ITEMS_CTE + """
+SELECT DISTINCT a.id AS artist_id, a.name AS artist_name
+FROM (SELECT UNNEST(it.track.artists) AS a FROM items)
+"""
+
+TRACK_ARTIST_LINKS_SQL = _ITEMS_CTE + """
+SELECT DISTINCT track_id, a.id AS artist_id
+FROM (SELECT it.track.id AS track_id, UNNEST(it.track.artists) AS a FROM items)
+"""
+
+NORMALIZE_PLAYS_SQL = _ITEMS_CTE + r"""
+SELECT listener_id,
+       CASE WHEN regexp_matches(it.played_at,
+              '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$')
+            THEN TRY_CAST(it.played_at AS TIMESTAMPTZ) END AS played_at,
+       it.track.id AS track_id
+FROM items
+"""
+
+SCAN_PLAY_PAYLOADS_SQL = """
+SELECT poll_id, listener_id, polled_at, CAST(coalesce(len(items), 0) AS INTEGER) AS item_count
+FROM play_polls
+"""

@@ -409,3 +409,202 @@ def run_audit_star_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def run_artist_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return artist_id_conflicts(scan_table(spark, root, "dim_artists"))
+
+
+# --- Reference SQL (DuckDB dialect) for tests ------------------------------------
+# Each constant states in plain SQL what the function of the same name returns,
+# over views named like the tables. Minutes are rounded half away from zero with
+# integer arithmetic so the reference is exact.
+
+DAILY_LISTENING_TOTALS_SQL = """
+SELECT CAST(timezone('UTC', played_at) AS DATE) AS listen_date,
+       CAST((SUM(duration_s) * 100 + 30) // 60 AS DOUBLE) / 100 AS total_mins
+FROM recently_played_tracks
+GROUP BY 1
+ORDER BY 1 DESC NULLS FIRST
+"""
+
+HOURLY_PLAYBACK_TOTALS_SQL = """
+SELECT CAST(EXTRACT(HOUR FROM timezone('UTC', played_at)) AS INTEGER) AS hour_of_day,
+       COUNT(*) AS play_count
+FROM recently_played_tracks
+GROUP BY 1
+ORDER BY 1 ASC NULLS LAST
+"""
+
+TOP_ARTISTS_SQL = """
+WITH pieces AS (
+  SELECT trim(UNNEST(string_split(artist, ',')), ' ') AS artist_name
+  FROM recently_played_tracks
+  WHERE artist IS NOT NULL AND artist <> ''
+)
+SELECT artist_name, COUNT(*) AS plays
+FROM pieces
+GROUP BY artist_name
+ORDER BY plays DESC, artist_name
+LIMIT 5
+"""
+
+TOP_TRACKS_SQL = """
+WITH groups AS (
+  SELECT track_id, track_name, artist, COUNT(*) AS play_count
+  FROM recently_played_tracks
+  GROUP BY track_id, track_name, artist
+), top AS (
+  SELECT * FROM groups
+  ORDER BY play_count DESC, track_id NULLS FIRST, track_name NULLS FIRST, artist NULLS FIRST
+  LIMIT 5
+)
+SELECT track_name, artist, play_count FROM top
+ORDER BY play_count DESC, track_id NULLS FIRST, track_name NULLS FIRST, artist NULLS FIRST
+"""
+
+TOP_GENRES_SQL = """
+WITH track_genres AS (
+  SELECT DISTINCT b.track_id, g.genre_id
+  FROM bridge_track_artists b JOIN bridge_artist_genres g USING (artist_id)
+), per_genre AS (
+  SELECT tg.genre_id, COUNT(*) AS plays
+  FROM fact_recently_played f JOIN track_genres tg USING (track_id)
+  GROUP BY tg.genre_id
+)
+SELECT d.genre_name, CAST(p.plays AS BIGINT) AS plays
+FROM per_genre p JOIN dim_genres d USING (genre_id)
+ORDER BY plays DESC, genre_name
+LIMIT 5
+"""
+
+TOP_ARTISTS_STAR_SQL = """
+WITH track_names AS (
+  SELECT DISTINCT b.track_id, a.artist_name
+  FROM bridge_track_artists b JOIN dim_artists a USING (artist_id)
+)
+SELECT tn.artist_name, CAST(COUNT(*) AS BIGINT) AS plays
+FROM fact_recently_played f JOIN track_names tn USING (track_id)
+GROUP BY tn.artist_name
+ORDER BY plays DESC, artist_name
+LIMIT 5
+"""
+
+MONTHLY_GENRE_PLAYS_SQL = """
+WITH track_genres AS (
+  SELECT DISTINCT b.track_id, g.genre_id
+  FROM bridge_track_artists b JOIN bridge_artist_genres g USING (artist_id)
+)
+SELECT CAST(date_trunc('month', timezone('UTC', f.played_at)) AS DATE) AS month,
+       d.genre_name, CAST(COUNT(*) AS BIGINT) AS plays
+FROM fact_recently_played f
+JOIN track_genres tg USING (track_id)
+JOIN dim_genres d ON d.genre_id = tg.genre_id
+GROUP BY 1, 2
+"""
+
+STAR_TO_FLAT_SQL = """
+WITH names AS (
+  SELECT track_id, string_agg(artist_name, ', ' ORDER BY artist_name) AS artist
+  FROM (SELECT DISTINCT b.track_id, a.artist_name
+        FROM bridge_track_artists b JOIN dim_artists a USING (artist_id))
+  GROUP BY track_id
+)
+SELECT f.play_id AS id, f.track_id, t.track_name, n.artist, t.album_name AS album,
+       CAST(floor(t.duration_ms / 1000.0) AS INTEGER) AS duration_s, f.played_at, f.listener_id
+FROM fact_recently_played f
+LEFT JOIN dim_tracks t ON t.track_id = f.track_id
+LEFT JOIN names n ON n.track_id = f.track_id
+"""
+
+STAR_JOIN_SQL = """
+SELECT f.play_id, f.played_at, f.listener_id, f.track_id, a.artist_id, a.artist_name,
+       g.genre_id, g.genre_name
+FROM fact_recently_played f
+JOIN bridge_track_artists b ON b.track_id = f.track_id
+JOIN dim_artists a ON a.artist_id = b.artist_id
+JOIN bridge_artist_genres bg ON bg.artist_id = a.artist_id
+JOIN dim_genres g ON g.genre_id = bg.genre_id
+"""
+
+DAILY_TOTALS_STAR_SQL = """
+SELECT CAST(timezone('UTC', f.played_at) AS DATE) AS listen_date,
+       CAST((SUM(CAST(floor(t.duration_ms / 1000.0) AS BIGINT)) * 100 + 30) // 60 AS DOUBLE) / 100
+         AS total_mins
+FROM fact_recently_played f LEFT JOIN dim_tracks t ON t.track_id = f.track_id
+GROUP BY 1
+ORDER BY 1 DESC NULLS FIRST
+"""
+
+HOURLY_TOTALS_STAR_SQL = """
+SELECT CAST(EXTRACT(HOUR FROM timezone('UTC', played_at)) AS INTEGER) AS hour_of_day,
+       COUNT(*) AS play_count
+FROM fact_recently_played
+GROUP BY 1
+ORDER BY 1 ASC NULLS LAST
+"""
+
+_KEYED_PLAYS_CTE = """
+WITH plays AS (
+  SELECT listener_id, played_at, MIN(track_id) AS track_id
+  FROM fact_recently_played
+  WHERE listener_id IS NOT NULL
+  GROUP BY listener_id, played_at
+)
+"""
+
+LISTENER_DAILY_MINUTES_SQL = _KEYED_PLAYS_CTE + """
+SELECT p.listener_id, CAST(timezone('UTC', p.played_at) AS DATE) AS listen_date,
+       COUNT(*) AS plays,
+       CAST((SUM(CAST(t.duration_ms AS BIGINT)) * 100 + 30000) // 60000 AS DOUBLE) / 100 AS minutes
+FROM plays p LEFT JOIN dim_tracks t ON t.track_id = p.track_id
+GROUP BY 1, 2
+"""
+
+MOST_RECENT_PLAYS_SQL = _KEYED_PLAYS_CTE + """
+SELECT listener_id, CAST(rank AS INTEGER) AS rank, played_at, track_id
+FROM (SELECT *, row_number() OVER (PARTITION BY listener_id ORDER BY played_at DESC) AS rank
+      FROM plays)
+WHERE rank <= 50
+"""
+
+TOP_TRACKS_PER_LISTENER_SQL = """
+WITH plays AS (
+  SELECT listener_id, played_at, MIN(track_id) AS track_id
+  FROM fact_recently_played
+  WHERE listener_id IS NOT NULL AND track_id IS NOT NULL
+  GROUP BY listener_id, played_at
+), counts AS (
+  SELECT listener_id, track_id, COUNT(*) AS plays FROM plays GROUP BY 1, 2
+)
+SELECT listener_id, CAST(rank AS INTEGER) AS rank, track_id, plays
+FROM (SELECT *, row_number() OVER (PARTITION BY listener_id ORDER BY plays DESC, track_id) AS rank
+      FROM counts)
+WHERE rank <= 5
+"""
+
+REPEATED_PLAYS_AUDIT_SQL = """
+SELECT listener_id, played_at, COUNT(*) AS copies, MIN(play_id) AS first_play_id,
+       COUNT(DISTINCT track_id) AS track_ids
+FROM fact_recently_played
+GROUP BY listener_id, played_at
+HAVING COUNT(*) > 1
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'bridge_track_artists' AS child_table, 'track_id' AS fk_column, COUNT(*) AS orphans
+FROM bridge_track_artists c WHERE c.track_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_tracks p WHERE p.track_id = c.track_id)
+UNION ALL
+SELECT 'bridge_track_artists', 'artist_id', COUNT(*)
+FROM bridge_track_artists c WHERE c.artist_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_artists p WHERE p.artist_id = c.artist_id)
+UNION ALL
+SELECT 'bridge_artist_genres', 'artist_id', COUNT(*)
+FROM bridge_artist_genres c WHERE c.artist_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_artists p WHERE p.artist_id = c.artist_id)
+UNION ALL
+SELECT 'bridge_artist_genres', 'genre_id', COUNT(*)
+FROM bridge_artist_genres c WHERE c.genre_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_genres p WHERE p.genre_id = c.genre_id)
+UNION ALL
+SELECT 'fact_recently_played', 'track_id', COUNT(*)
+FROM fact_recently_played c WHERE c.track_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_tracks p WHERE p.track_id = c.track_id)
+"""

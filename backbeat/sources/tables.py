@@ -72,3 +72,16 @@ def run_scan_tag_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def run_scan_legacy_table(spark: SparkSession, root: str) -> DataFrame:
     return scan_legacy_table(spark, root)
+
+
+# --- Reference SQL (DuckDB dialect) for tests ------------------------------------
+
+SCAN_LEGACY_TABLE_SQL = """
+SELECT id, track_id, track_name, artist, album, duration_s, played_at
+FROM recently_played_tracks
+"""
+
+SCAN_TAG_RESPONSES_SQL = """
+SELECT artist_name, body, fetched_at, json_valid(body) AS is_json
+FROM tag_responses
+"""
