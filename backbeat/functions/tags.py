@@ -6,7 +6,7 @@ never raises on malformed text. ``artist.tags.tag`` may be a list of tag
 objects or a single object; a single object counts as a list of one.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # How many tags of a response become genres, in response order.
@@ -28,30 +28,47 @@ def _is_object(v: Column) -> Column:
 
 
 class TagBody:
-    """Column expressions over one response body column."""
+    """Column expressions over one response body column.
 
-    def __init__(self, body: Column):
-        self.body = body
-        self.doc = F.try_parse_json(body)
-        self.artist = F.try_variant_get(self.doc, "$.artist", "variant")
-        self.tags = F.try_variant_get(self.doc, "$.artist.tags", "variant")
-        self.tag = F.try_variant_get(self.doc, "$.artist.tags.tag", "variant")
+    Use ``with_parsed`` first: it parses each body once into helper columns,
+    which the other expressions then read, instead of re-parsing the text
+    for every field.
+    """
 
-    @property
-    def is_json(self) -> Column:
-        """True for any well-formed JSON document, false otherwise, null for null."""
-        return F.when(self.body.isNotNull(), self.doc.isNotNull())
+    DOC, ARTIST, TAGS, TAG, TAG_LIST = "_doc", "_artist", "_tags", "_tag", "_tag_list"
+    HELPERS = (DOC, ARTIST, TAGS, TAG, TAG_LIST)
 
-    @property
-    def tag_list(self) -> Column:
-        """array<variant> of the tag elements; null when there is no tags object."""
+    def __init__(self, body: Column):
+        self.body = body
+        self.doc = F.col(self.DOC)
+        self.artist = F.col(self.ARTIST)
+        self.tags = F.col(self.TAGS)
+        self.tag = F.col(self.TAG)
+        self.tag_list = F.col(self.TAG_LIST)
+
+    def with_parsed(self, df: DataFrame) -> DataFrame:
+        """Add the helper columns (drop them with ``drop(*TagBody.HELPERS)``)."""
+        df = df.withColumn(self.DOC, F.try_parse_json(self.body))
+        df = df.select(
+            "*",
+            F.try_variant_get(self.doc, "$.artist", "variant").alias(self.ARTIST),
+            F.try_variant_get(self.doc, "$.artist.tags", "variant").alias(self.TAGS),
+            F.try_variant_get(self.doc, "$.artist.tags.tag", "variant").alias(self.TAG),
+        )
         kind = _kind(self.tag)
         as_list = (
             F.when(self.tag.isNull() | (kind == "VOID"), F.array().cast("array<variant>"))
             .when(kind.startswith("ARRAY"), F.try_variant_get(self.tag, "$", "array<variant>"))
             .otherwise(F.array(self.tag))
         )
-        return F.when(_is_object(self.artist) & _is_object(self.tags), as_list)
+        return df.withColumn(
+            self.TAG_LIST, F.when(_is_object(self.artist) & _is_object(self.tags), as_list)
+        )
+
+    @property
+    def is_json(self) -> Column:
+        """True for any well-formed JSON document, false otherwise, null for null."""
+        return F.when(self.body.isNotNull(), F.try_parse_json(self.body).isNotNull())
 
     def tag_names(self) -> Column:
         """Each tag's name when it is an object with a string name, else null."""

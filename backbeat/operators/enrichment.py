@@ -51,7 +51,7 @@ def lookup_artist_tags(pending: DataFrame, responses: DataFrame) -> DataFrame:
 def parse_tags(responses: DataFrame) -> DataFrame:
     """Distinct responses with tags: the tag names in order (null for a bad tag)."""
     body = TagBody(F.col("body"))
-    return responses.distinct().select(
+    return body.with_parsed(responses.distinct()).select(
         "artist_name", "fetched_at", "body", body.tag_names().alias("tags")
     )
 
@@ -59,8 +59,8 @@ def parse_tags(responses: DataFrame) -> DataFrame:
 def with_status(rows: DataFrame) -> DataFrame:
     """Add status and genres from the body column (a null body is an error)."""
     body = TagBody(F.col("body"))
-    status = body.status()
-    return rows.withColumn("status", status).withColumn("genres", body.genres(F.col("status")))
+    parsed = body.with_parsed(rows).withColumn("status", body.status())
+    return parsed.withColumn("genres", body.genres(F.col("status"))).drop(*TagBody.HELPERS)
 
 
 def tag_status(responses: DataFrame) -> DataFrame:

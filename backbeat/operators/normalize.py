@@ -42,24 +42,16 @@ def flat_items(polls: DataFrame) -> DataFrame:
 
 def with_played_at(items: DataFrame) -> DataFrame:
     """Add played_at, the item's text parsed to an instant (null if unparseable)."""
+    if "played_at" in items.columns:
+        return items
     return items.withColumn("played_at", parse_instant(F.col("played_at_text")))
 
 
 def credits(items: DataFrame) -> DataFrame:
     """One row per credited artist of every item (items without artists give none)."""
-    return items.select(
-        "poll_id",
-        "pos",
-        "listener_id",
-        "played_at_text",
-        "track_id",
-        F.posexplode("artists").alias("credit_pos", "artist"),
-    ).select(
-        "poll_id",
-        "pos",
-        "listener_id",
-        "played_at_text",
-        "track_id",
+    keep = [c for c in ("poll_id", "pos", "listener_id", "played_at_text", "played_at", "track_id") if c in items.columns]
+    return items.select(*keep, F.posexplode("artists").alias("credit_pos", "artist")).select(
+        *keep,
         "credit_pos",
         F.col("artist.id").alias("artist_id"),
         F.col("artist.name").alias("artist_name"),

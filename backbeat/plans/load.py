@@ -140,15 +140,19 @@ def load_star(wh: Warehouse, polls: DataFrame) -> LoadResult:
     if not violations.isEmpty():
         empty = wh.spark.createDataFrame([], PLAY_COLUMNS)
         return LoadResult(empty, violations)
-    return LoadResult(load_items(wh, flatten_items(polls), load_id), violations)
+    items = with_played_at(flatten_items(polls)).persist()
+    try:
+        return LoadResult(load_items(wh, items, load_id), violations)
+    finally:
+        items.unpersist()
 
 
 def load_star_quarantine(wh: Warehouse, polls: DataFrame) -> LoadResult:
     """Set bad items aside with their reasons and load all the good ones."""
     load_id = wh.new_load_id()
     wh.create_missing(["quarantine", "dim_artists", "dim_tracks", "bridge_track_artists", "fact_recently_played"])
-    items = flatten_items(polls)
-    judged = items.withColumn("_reasons", item_reasons(items))
+    items = with_played_at(flatten_items(polls))
+    judged = items.withColumn("_reasons", item_reasons(items)).persist()
     bad = (
         judged.where(F.size("_reasons") > 0)
         .select("poll_id", "pos", F.explode("_reasons").alias("reason"))
@@ -158,7 +162,10 @@ def load_star_quarantine(wh: Warehouse, polls: DataFrame) -> LoadResult:
         "quarantine", insert_if_absent(bad, wh.read("quarantine"), ["poll_id", "pos", "reason"]), load_id
     )
     good = judged.where(F.size("_reasons") == 0).drop("_reasons")
-    return LoadResult(load_items(wh, good, load_id), wh.read("quarantine"))
+    try:
+        return LoadResult(load_items(wh, good, load_id), wh.read("quarantine"))
+    finally:
+        judged.unpersist()
 
 
 def load_plays_no_dedup(wh: Warehouse, polls: DataFrame) -> DataFrame:

@@ -177,3 +177,19 @@ def test_duration_percentiles_nearest_rank(spark, data_dir, scale):
         p50, p90 = got[day]
         assert abs(p50 - nearest_rank(values, 0.5)) <= 0.02 * abs(nearest_rank(values, 0.5))
         assert abs(p90 - nearest_rank(values, 0.9)) <= 0.02 * abs(nearest_rank(values, 0.9))
+
+
+def test_similar_artists_top_k_per_block(spark, data_dir, monkeypatch):
+    folder = _folder(data_dir, "sf0.001")
+    monkeypatch.setattr(graph, "ENTRIES_PER_TASK", 20)
+    pairs = ref.common_listeners(folder)
+    by_artist = {}
+    for (a, b), n in pairs.items():
+        by_artist.setdefault(a, []).append((-n, b))
+    expected = {
+        (a, rank, b, -neg)
+        for a, others in by_artist.items()
+        for rank, (neg, b) in enumerate(sorted(others)[:10], start=1)
+    }
+    got = {tuple(r) for r in analytics.run_similar_artists(spark, folder).collect()}
+    assert got == expected

@@ -50,7 +50,7 @@ def test_utc_calendar_ignores_session_zone(spark):
 def test_tag_status_cases(spark):
     body = TagBody(F.col("body"))
     rows = (
-        tag_responses(spark)
+        body.with_parsed(tag_responses(spark))
         .withColumn("status", body.status())
         .withColumn("genres", body.genres(F.col("status")))
         .collect()
