@@ -44,13 +44,15 @@ REQUIRED = {
     "bridge_artist_genres": ("artist_id", "genre_id"),
     "fact_recently_played": ("play_id", "played_at"),
 }
-PRIMARY_KEYS = {
-    "dim_artists": ("artist_id",),
-    "dim_tracks": ("track_id",),
-    "bridge_track_artists": ("track_id", "artist_id"),
-    "dim_genres": ("genre_id", "genre_name"),
-    "bridge_artist_genres": ("artist_id", "genre_id"),
-    "fact_recently_played": ("play_id",),
+# Unique keys per table; dim_genres has two (the id and the name), and its
+# repeated keys are the repeats of both added together.
+UNIQUE_KEYS = {
+    "dim_artists": (("artist_id",),),
+    "dim_tracks": (("track_id",),),
+    "bridge_track_artists": (("track_id", "artist_id"),),
+    "dim_genres": (("genre_id",), ("genre_name",)),
+    "bridge_artist_genres": (("artist_id", "genre_id"),),
+    "fact_recently_played": (("play_id",),),
 }
 
 
@@ -214,14 +216,22 @@ def audit_star_quality(tables: dict[str, DataFrame]) -> DataFrame:
         sizes = df.agg(
             F.count(F.lit(1)).alias("row_count"), F.count_if(any_null).alias("null_required")
         )
-        key = PRIMARY_KEYS[name]
-        key_not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-        repeated = (
-            df.where(key_not_null)
-            .groupBy(*key)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.count_if(F.col("n") > 1).alias("repeated_keys"))
-        )
+        for key in UNIQUE_KEYS[name]:
+            key_not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+            repeated = (
+                df.where(key_not_null)
+                .groupBy(*key)
+                .agg(F.count(F.lit(1)).alias("n"))
+                .agg(F.count_if(F.col("n") > 1).alias("repeated_keys"))
+            )
+            parts.append(
+                repeated.select(
+                    F.lit(name).alias("table_name"),
+                    F.lit(0).cast("long").alias("row_count"),
+                    F.lit(0).cast("long").alias("null_required"),
+                    "repeated_keys",
+                )
+            )
         parts.append(
             sizes.select(
                 F.lit(name).alias("table_name"),
@@ -230,14 +240,6 @@ def audit_star_quality(tables: dict[str, DataFrame]) -> DataFrame:
                 F.lit(0).cast("long").alias("repeated_keys"),
             )
         )
-        parts.append(
-            repeated.select(
-                F.lit(name).alias("table_name"),
-                F.lit(0).cast("long").alias("row_count"),
-                F.lit(0).cast("long").alias("null_required"),
-                "repeated_keys",
-            )
-        )
     summary = reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
         F.sum("row_count").cast("long").alias("row_count"),
         F.sum("null_required").cast("long").alias("null_required"),
