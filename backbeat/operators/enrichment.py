@@ -8,6 +8,8 @@ latest fetch wins (ties: the greatest body, null lowest).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,3 +90,39 @@ def found_genres(status: DataFrame) -> DataFrame:
     """Distinct (artist_id, genre_name) of ok artists."""
     ok = status.where(F.col("status") == STATUS_OK)
     return ok.select("artist_id", F.explode("genres").alias("genre_name")).distinct()
+
+
+def fetch_tag_responses(
+    pending: DataFrame, fetch: Callable[[str], str | None], concurrency: int = 8
+) -> DataFrame:
+    """Fetch a response body for every distinct lookup name of the pending artists.
+
+    ``fetch(name)`` is supplied by the caller (for example an HTTP client of
+    the tag service) and returns the raw body, or None. Names are spread over
+    ``concurrency`` tasks, which bounds the calls in flight. A failing call
+    gives a null body: the exception text is not kept, because service keys
+    travel in request parameters. Task retries may repeat calls, so land the
+    result (write it as tag_responses) before classifying it.
+    """
+    names = (
+        pending.select(strip_unicode(F.col("artist_name")).alias("artist_name"))
+        .distinct()
+        .repartition(concurrency)
+    )
+
+    def call(batches):
+        import datetime
+
+        import pandas as pd
+
+        for batch in batches:
+            bodies, times = [], []
+            for name in batch["artist_name"]:
+                try:
+                    bodies.append(fetch(name))
+                except Exception:
+                    bodies.append(None)
+                times.append(datetime.datetime.now(datetime.timezone.utc))
+            yield pd.DataFrame({"artist_name": batch["artist_name"], "body": bodies, "fetched_at": times})
+
+    return names.mapInPandas(call, "artist_name string, body string, fetched_at timestamp")

@@ -30,6 +30,22 @@ def scan_legacy_table(spark: SparkSession, root: str) -> DataFrame:
     return scan_table(spark, root, "recently_played_tracks")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it arrives in fewer partitions
+    than the cluster has cores.
+
+    Landed payloads are nested and costly per row (explode, JSON parsing),
+    but a landing folder holding one small file with one row group is read
+    by a single task. Shuffling those few rows is cheaper than leaving all
+    cores but one idle; a scan that already has enough partitions is
+    returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def scan_play_payloads(
     spark: SparkSession, path: str, fmt: str = "parquet"
 ) -> DataFrame:
@@ -39,12 +55,12 @@ def scan_play_payloads(
     files (one JSON object per line). Only the declared fields are read.
     """
     reader = spark.read.schema(schemas.PLAY_POLLS)
-    return reader.json(path) if fmt == "json" else reader.parquet(path)
+    return spread(reader.json(path) if fmt == "json" else reader.parquet(path))
 
 
 def scan_tag_responses(spark: SparkSession, root: str) -> DataFrame:
     """Landed artist-info responses; body is kept as raw text."""
-    return scan_table(spark, root, "tag_responses")
+    return spread(scan_table(spark, root, "tag_responses"))
 
 
 def with_json_flag(responses: DataFrame) -> DataFrame:
