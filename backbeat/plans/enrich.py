@@ -21,6 +21,7 @@ from backbeat.operators.enrichment import (
     pending_artist_count,
     tag_status,
 )
+from backbeat.functions.text import UNICODE_WHITESPACE
 from backbeat.operators.keys import assign_sequential_ids, insert_if_absent, largest_id
 from backbeat.sources.tables import scan_table, scan_tag_responses
 from backbeat.sources.warehouse import Warehouse
@@ -113,3 +114,19 @@ SELECT COUNT(*) AS pending
 FROM dim_artists a
 WHERE NOT EXISTS (SELECT 1 FROM bridge_artist_genres g WHERE g.artist_id = a.artist_id)
 """
+
+LOOKUP_ARTIST_TAGS_SQL = """
+WITH pending AS (
+  SELECT a.artist_id, a.artist_name, trim(a.artist_name, """ + "'" + UNICODE_WHITESPACE + "'" + """) AS lookup_name
+  FROM dim_artists a
+  WHERE NOT EXISTS (SELECT 1 FROM bridge_artist_genres g WHERE g.artist_id = a.artist_id)
+), latest AS (
+  SELECT artist_name, body, fetched_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY artist_name
+                                 ORDER BY fetched_at DESC, body DESC NULLS LAST) AS rn
+    FROM tag_responses)
+  WHERE rn = 1
+)
+SELECT p.artist_id, p.artist_name, p.lookup_name, l.body, l.fetched_at
+FROM pending p LEFT JOIN latest l ON l.artist_name = p.lookup_name
+"""

@@ -10,6 +10,7 @@ from backbeat.operators.legacy import (
     split_artists_migration,
     split_artists_report,
 )
+from backbeat.functions.text import UNICODE_WHITESPACE
 from backbeat.plans.migrate import migration_violations
 from backbeat.sources.tables import scan_legacy_table
 
@@ -62,3 +63,28 @@ FROM (SELECT id, pieces, generate_subscripts(pieces, 1) AS i
             FROM recently_played_tracks
             WHERE artist IS NOT NULL AND artist <> ''))
 """
+
+# The white-space set of strip_unicode as a SQL string literal.
+_WHITESPACE_SQL = "'" + UNICODE_WHITESPACE + "'"
+
+_MIGRATION_PIECES = """
+WITH pieces AS (
+  SELECT id, track_id, CAST(i - 1 AS INTEGER) AS pos, trim(parts[i], """ + _WHITESPACE_SQL + """) AS artist_name
+  FROM (SELECT id, track_id, parts, generate_subscripts(parts, 1) AS i
+        FROM (SELECT id, track_id,
+                     CASE WHEN artist IS NULL THEN [NULL::VARCHAR] ELSE string_split(artist, ',') END AS parts
+              FROM recently_played_tracks))
+)
+"""
+
+SPLIT_ARTISTS_MIGRATION_SQL = _MIGRATION_PIECES + """
+SELECT id, pos, artist_name FROM pieces
+"""
+
+LEGACY_ARTISTS_SQL = _MIGRATION_PIECES + """
+SELECT DISTINCT artist_name AS artist_id, artist_name FROM pieces
+"""
+
+LEGACY_LINKS_SQL = _MIGRATION_PIECES + """
+SELECT DISTINCT track_id, artist_name AS artist_id FROM pieces
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from backbeat.functions.text import strip_unicode
+from backbeat.functions.text import UNICODE_WHITESPACE, strip_unicode
 from backbeat.functions.time import utc_date, utc_hour, utc_month
 from backbeat.operators.legacy import split_artists_report
 from backbeat.operators.quality import audit_star_quality, check_foreign_keys
@@ -608,3 +608,11 @@ SELECT 'fact_recently_played', 'track_id', COUNT(*)
 FROM fact_recently_played c WHERE c.track_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM dim_tracks p WHERE p.track_id = c.track_id)
 """
+
+ARTIST_ID_CONFLICTS_SQL = """
+SELECT trim(artist_name, """ + "'" + UNICODE_WHITESPACE + "'" + """) AS artist_name,
+       COUNT(DISTINCT artist_id) AS ids, list_sort(list_distinct(list(artist_id))) AS artist_ids
+FROM dim_artists
+GROUP BY 1
+HAVING COUNT(DISTINCT artist_id) > 1
+"""
