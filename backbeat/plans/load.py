@@ -105,9 +105,10 @@ def add_links(wh: Warehouse, items: DataFrame, load_id: str) -> DataFrame:
 
 
 def add_plays(wh: Warehouse, items: DataFrame, load_id: str) -> DataFrame:
-    fact = wh.read("fact_recently_played")
-    new = insert_if_absent(candidate_plays(items), fact, ["listener_id", "played_at"])
-    numbered = new_plays_with_ids(new, largest_id(fact, "play_id"))
+    candidates = candidate_plays(items)
+    stored = wh.read_for("fact_recently_played", candidates)
+    new = insert_if_absent(candidates, stored, ["listener_id", "played_at"])
+    numbered = new_plays_with_ids(new, largest_id(wh.read("fact_recently_played"), "play_id"))
     staged = wh.append("fact_recently_played", numbered, load_id)
     return staged.select("play_id", "listener_id", "played_at", "track_id")
 

@@ -84,12 +84,15 @@ def migrate_legacy(wh: Warehouse, flat: DataFrame) -> DataFrame:
     )
     wh.append("bridge_track_artists", links, load_id)
     fact = wh.read("fact_recently_played")
-    stored_legacy = fact.where(F.col("listener_id").isNull()).select("played_at")
-    plays = insert_if_absent(
-        legacy_plays(flat).groupBy("played_at").agg(F.min("track_id").alias("track_id")),
-        stored_legacy,
-        ["played_at"],
-    ).withColumn("listener_id", F.lit(None).cast("string"))
+    candidates = legacy_plays(flat).groupBy("played_at").agg(F.min("track_id").alias("track_id"))
+    stored_legacy = (
+        wh.read_for("fact_recently_played", candidates)
+        .where(F.col("listener_id").isNull())
+        .select("played_at")
+    )
+    plays = insert_if_absent(candidates, stored_legacy, ["played_at"]).withColumn(
+        "listener_id", F.lit(None).cast("string")
+    )
     numbered = assign_sequential_ids(
         plays, ["played_at"], utc_hour_bucket(F.col("played_at")), largest_id(fact, "play_id"), "play_id"
     )

@@ -13,12 +13,22 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from backbeat import schemas
+from backbeat.functions.time import utc_date
 from backbeat.sources.fs import delete_path, path_exists, rename_path
 from backbeat.sources.tables import scan_table
 
+# Tables stored in folders per value of a derived column. The fact table is
+# split by the UTC date of the play, so a load's key lookup reads only the
+# dates its batch touches.
+PARTITIONS: dict[str, tuple[str, Callable[[], Column]]] = {
+    "fact_recently_played": ("play_date", lambda: utc_date(F.col("played_at"))),
+}
+
 
 class Warehouse:
     """Tables under ``root``: ``root/<table>`` is a Parquet folder.
@@ -43,18 +53,49 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
+    def _stored_schema(self, name: str) -> StructType:
+        schema = schemas.TABLES[name]
+        if name in PARTITIONS:
+            schema = StructType([*schema.fields, StructField(PARTITIONS[name][0], DateType())])
+        return schema
+
+    def read_stored(self, name: str) -> DataFrame:
+        """The table with its partition column, if it has one."""
+        if not self.exists(name):
+            return self.spark.createDataFrame([], self._stored_schema(name))
+        return self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+
     def read(self, name: str) -> DataFrame:
         """The stored table, or an empty frame of its schema if never written."""
-        if not self.exists(name):
-            return self.spark.createDataFrame([], schemas.TABLES[name])
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+        return self.read_stored(name).select(*schemas.TABLES[name].fieldNames())
+
+    def read_for(self, name: str, rows: DataFrame) -> DataFrame:
+        """The stored rows in the partitions that ``rows`` would be written to.
+
+        The distinct partition values of ``rows`` (for the fact table, the
+        dates of a batch: at most a few thousand) are broadcast into a semi
+        join, which Spark turns into dynamic partition pruning of the scan.
+        """
+        if name not in PARTITIONS:
+            return self.read(name)
+        column, value = PARTITIONS[name]
+        values = rows.select(value().alias(column)).distinct()
+        pruned = self.read_stored(name).join(F.broadcast(values), column, "left_semi")
+        return pruned.select(*schemas.TABLES[name].fieldNames())
+
+    def _writer(self, name: str, rows: DataFrame):
+        out = rows.select(*schemas.TABLES[name].fieldNames())
+        if name in PARTITIONS:
+            column, value = PARTITIONS[name]
+            return out.withColumn(column, value()).write.partitionBy(column)
+        return out.write
 
     def create_missing(self, names: Iterable[str] = schemas.STAR_TABLES) -> None:
         """Create empty tables for names not stored yet (CREATE TABLE IF NOT EXISTS)."""
         for name in names:
             if not self.exists(name):
                 empty = self.spark.createDataFrame([], schemas.TABLES[name])
-                empty.write.mode("overwrite").parquet(self.path(name))
+                self._writer(name, empty).mode("overwrite").parquet(self.path(name))
 
     def stage(self, name: str, rows: DataFrame, load_id: str) -> DataFrame:
         """Write rows once to the load's staging folder and read them back."""
@@ -65,9 +106,7 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame, load_id: str) -> DataFrame:
         """Append rows to a table. Returns the appended rows (from staging)."""
         staged = self.stage(name, rows, load_id)
-        staged.select(*schemas.TABLES[name].fieldNames()).write.mode("append").parquet(
-            self.path(name)
-        )
+        self._writer(name, staged).mode("append").parquet(self.path(name))
         if self.on_write is not None:
             self.on_write(name)
         return staged
@@ -80,7 +119,7 @@ class Warehouse:
         """
         token = uuid.uuid4().hex
         side = f"{self.root}/_replace/{token}/{name}"
-        rows.select(*schemas.TABLES[name].fieldNames()).write.mode("overwrite").parquet(side)
+        self._writer(name, rows).mode("overwrite").parquet(side)
         old = f"{self.root}/_replace/{token}/old-{name}"
         if self.exists(name):
             rename_path(self.spark, self.path(name), old)
@@ -102,8 +141,9 @@ class Warehouse:
         names: Iterable[str] = schemas.STAR_TABLES,
     ) -> Warehouse:
         """Create a warehouse at ``root`` from a snapshot folder of tables."""
+        wh = cls(spark, root)
         for name in names:
-            scan_table(spark, snapshot_root, name).write.mode("overwrite").parquet(
-                f"{root.rstrip('/')}/{name}"
+            wh._writer(name, scan_table(spark, snapshot_root, name)).mode("overwrite").parquet(
+                wh.path(name)
             )
-        return cls(spark, root)
+        return wh
