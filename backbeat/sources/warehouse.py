@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from backbeat import schemas
-from backbeat.functions.time import utc_date
+from backbeat.functions.time import utc_month
 from backbeat.sources.fs import delete_path, path_exists, rename_path
 from backbeat.sources.tables import scan_table
 
 # Tables stored in folders per value of a derived column. The fact table is
-# split by the UTC date of the play, so a load's key lookup reads only the
-# dates its batch touches.
+# split by the UTC month of the play, so a load's key lookup reads only the
+# months its batch touches (an increment of recent polls: one or two).
+# Months rather than days keep folders large enough to avoid small files.
 PARTITIONS: dict[str, tuple[str, Callable[[], Column]]] = {
-    "fact_recently_played": ("play_date", lambda: utc_date(F.col("played_at"))),
+    "fact_recently_played": ("play_month", lambda: utc_month(F.col("played_at"))),
 }
 
 
@@ -73,8 +74,8 @@ class Warehouse:
         """The stored rows in the partitions that ``rows`` would be written to.
 
         The distinct partition values of ``rows`` (for the fact table, the
-        dates of a batch: at most a few thousand) are broadcast into a semi
-        join, which Spark turns into dynamic partition pruning of the scan.
+        months of a batch: a handful) are broadcast into a semi join, which
+        Spark turns into dynamic partition pruning of the scan.
         """
         if name not in PARTITIONS:
             return self.read(name)
