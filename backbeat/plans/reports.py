@@ -234,6 +234,34 @@ def hourly_totals_star(fact: DataFrame) -> DataFrame:
     return hourly.orderBy(F.col("hour_of_day").asc_nulls_last())
 
 
+
+def genre_coverage(
+    fact: DataFrame, bridge_track_artists: DataFrame, bridge_artist_genres: DataFrame
+) -> DataFrame:
+    """Per UTC month: plays, plays whose track reaches a genre, and their share.
+
+    Follows enrichment progress: a play counts as covered when any artist
+    credited on its track has a genre link. Plays are counted per (month,
+    track) before the join, so a hot track is one row.
+    """
+    per_track = fact.groupBy(utc_month(F.col("played_at")).alias("month"), "track_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    covered = (
+        bridge_track_artists.join(bridge_artist_genres.select("artist_id").distinct(), "artist_id", "left_semi")
+        .select("track_id")
+        .distinct()
+        .withColumn("covered", F.lit(True))
+    )
+    joined = per_track.join(covered, "track_id", "left")
+    monthly = joined.groupBy("month").agg(
+        F.sum("n").cast("long").alias("plays"),
+        F.sum(F.when(F.col("covered"), F.col("n")).otherwise(0)).cast("long").alias("plays_with_genre"),
+    )
+    return monthly.withColumn(
+        "coverage", F.round(F.col("plays_with_genre") / F.col("plays"), 4)
+    ).orderBy("month")
+
 # --- Plays keyed by listener and time -----------------------------------------
 
 
@@ -616,3 +644,22 @@ FROM dim_artists
 GROUP BY 1
 HAVING COUNT(DISTINCT artist_id) > 1
 """
+
+
+def run_genre_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return genre_coverage(*_star(spark, root, "fact_recently_played", "bridge_track_artists", "bridge_artist_genres"))
+
+
+GENRE_COVERAGE_SQL = """
+WITH covered AS (
+  SELECT DISTINCT b.track_id FROM bridge_track_artists b
+  WHERE EXISTS (SELECT 1 FROM bridge_artist_genres g WHERE g.artist_id = b.artist_id)
+), plays AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', f.played_at)) AS DATE) AS month,
+         c.track_id IS NOT NULL AS has_genre
+  FROM fact_recently_played f LEFT JOIN covered c ON c.track_id = f.track_id
+)
+SELECT month, COUNT(*) AS plays, COUNT(*) FILTER (WHERE has_genre) AS plays_with_genre,
+       ROUND(COUNT(*) FILTER (WHERE has_genre) / COUNT(*), 4) AS coverage
+FROM plays GROUP BY month ORDER BY month
+"""
