@@ -187,3 +187,97 @@ def hourly_counts(spark: SparkSession, out: str) -> DataFrame:
     """Latest total of every hour. Totals only grow, so the latest is the largest."""
     updates = spark.read.parquet(out)
     return updates.groupBy("window_start").agg(F.max("plays").cast("long").alias("plays"))
+
+
+# --- Continuously maintained top tracks ------------------------------------------
+
+
+def _track_deltas():
+    """Per play key: keep the smallest track id seen; emit -1 for the old track
+    and +1 for the new one whenever it changes. Built as a closure so it is
+    shipped to the Python workers by value."""
+
+    def update(key, batches, state):
+        import pandas as pd
+
+        old = state.get[0] if state.exists else None
+        new = old
+        for pdf in batches:
+            tracks = pdf["track_id"].dropna()
+            if len(tracks):
+                smallest = tracks.min()
+                new = smallest if new is None else min(new, smallest)
+        rows = []
+        if new is not None and new != old:
+            if old is not None:
+                rows.append((old, -1))
+            rows.append((new, 1))
+            state.update((new,))
+        yield pd.DataFrame(rows, columns=["track_id", "delta"]).astype({"track_id": object, "delta": "int64"})
+
+    return update
+
+
+def stream_top_tracks(
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    checkpoint: str,
+    k: int = TOP_TRACKS,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Maintain play counts per track and the k most played, batch by batch.
+
+    Each micro-batch folds its track deltas into the previous batch's count
+    table (one row per track, not per play) and writes the new counts under
+    ``out/counts/batch_id=<n>`` and the top k under ``out/top/batch_id=<n>``.
+    A replayed batch starts again from the previous batch's counts.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    plays = stream_item_plays(read_poll_stream(spark, landing, max_files_per_trigger))
+    deltas = plays.select("listener_id", "played_at", "track_id").groupBy(
+        "listener_id", "played_at"
+    ).applyInPandasWithState(
+        _track_deltas(),
+        "track_id string, delta long",
+        "track_id string",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        from backbeat.sources.fs import list_dirs
+
+        earlier = [
+            int(d.split("=", 1)[1])
+            for d in list_dirs(spark, f"{out}/counts")
+            if d.startswith("batch_id=") and int(d.split("=", 1)[1]) < batch_id
+        ]
+        change = batch.groupBy("track_id").agg(F.sum("delta").alias("d"))
+        if earlier:
+            previous = spark.read.parquet(f"{out}/counts/batch_id={max(earlier)}")
+            counts = previous.join(change, "track_id", "full").select(
+                "track_id", (F.coalesce("plays", F.lit(0)) + F.coalesce("d", F.lit(0))).alias("plays")
+            )
+        else:
+            counts = change.select("track_id", F.col("d").alias("plays"))
+        counts = counts.where(F.col("plays") > 0)
+        counts.write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
+        stored = spark.read.parquet(f"{out}/counts/batch_id={batch_id}")
+        top = stored.orderBy(F.desc("plays"), F.asc("track_id")).limit(k)
+        top.write.mode("overwrite").parquet(f"{out}/top/batch_id={batch_id}")
+
+    return _start(deltas, fold, checkpoint, "append", available_now)
+
+
+def current_top_tracks(spark: SparkSession, out: str) -> DataFrame:
+    """The top tracks written by the latest micro-batch."""
+    from backbeat.sources.fs import list_dirs
+
+    batches = [int(d.split("=", 1)[1]) for d in list_dirs(spark, f"{out}/top") if d.startswith("batch_id=")]
+    if not batches:
+        return spark.createDataFrame([], "track_id string, plays bigint")
+    latest = spark.read.parquet(f"{out}/top/batch_id={max(batches)}")
+    return latest.select("track_id", F.col("plays").cast("long")).orderBy(F.desc("plays"), F.asc("track_id"))
