@@ -148,16 +148,6 @@ def deduplicated_plays(keys: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def top_tracks(keys: DataFrame, k: int = TOP_TRACKS) -> DataFrame:
-    """The k tracks with most streamed plays, ties by track id."""
-    counts = (
-        keys.where(F.col("track_id").isNotNull())
-        .groupBy("track_id")
-        .agg(F.count(F.lit(1)).alias("plays"))
-    )
-    return counts.orderBy(F.desc("plays"), F.asc("track_id")).limit(k)
-
-
 # --- Rolling hourly counts ---------------------------------------------------------
 
 
