@@ -2,10 +2,14 @@
 
 Parquet has no keys, constraints or transactions, so the loaders keep the
 rules themselves: every write is an insert of rows whose key is not stored
-yet (so a rerun writes nothing twice), parents are written before children,
-and the rows a load adds are first written to a per-load staging folder. The
-staged copy is what a load returns, so its result does not change when the
-target table grows, and it doubles as a record of each load.
+yet (so a rerun writes nothing twice) and parents are written before
+children.
+
+Each append is published atomically: the new rows are written once to a
+staging folder and then moved into the table as the folder
+``<table>/load_id=<id>`` with a single rename, so a reader (or a crashed
+job) sees all of an append or none of it. The published folder is also what
+the load returns, so its result does not change when the table grows later.
 """
 
 from __future__ import annotations
@@ -15,13 +19,16 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from backbeat import schemas
 from backbeat.functions.time import utc_month
-from backbeat.sources.fs import delete_path, path_exists, rename_path
+from backbeat.sources.fs import delete_path, make_dirs, path_exists, rename_path
 from backbeat.sources.tables import scan_table
 
+# Folder column naming the load that published a table's files.
+LOAD_COLUMN = "load_id"
+
 # Tables stored in folders per value of a derived column. The fact table is
 # split by the UTC month of the play, so a load's key lookup reads only the
 # months its batch touches (an increment of recent polls: one or two).
@@ -54,12 +61,20 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
-    def _stored_schema(self, name: str) -> StructType:
+    def _data_schema(self, name: str) -> StructType:
+        """Declared columns plus the table's partition column, if any."""
         schema = schemas.TABLES[name]
         if name in PARTITIONS:
             schema = StructType([*schema.fields, StructField(PARTITIONS[name][0], DateType())])
         return schema
 
+    def _stored_schema(self, name: str) -> StructType:
+        """As stored: the load folder column first in the path, then the partition."""
+        fields = [*schemas.TABLES[name].fields, StructField(LOAD_COLUMN, StringType())]
+        if name in PARTITIONS:
+            fields.append(StructField(PARTITIONS[name][0], DateType()))
+        return StructType(fields)
+
     def read_stored(self, name: str) -> DataFrame:
         """The table with its partition column, if it has one."""
         if not self.exists(name):
@@ -95,22 +110,30 @@ class Warehouse:
         """Create empty tables for names not stored yet (CREATE TABLE IF NOT EXISTS)."""
         for name in names:
             if not self.exists(name):
-                empty = self.spark.createDataFrame([], schemas.TABLES[name])
-                self._writer(name, empty).mode("overwrite").parquet(self.path(name))
+                make_dirs(self.spark, self.path(name))
 
     def stage(self, name: str, rows: DataFrame, load_id: str) -> DataFrame:
-        """Write rows once to the load's staging folder and read them back."""
+        """Write rows (not a table: violations, statuses) once under the load's
+        folder and read them back, so later writes cannot change them."""
         target = f"{self.root}/_loads/{load_id}/{name}"
         rows.write.mode("overwrite").parquet(target)
         return self.spark.read.schema(rows.schema).parquet(target)
 
+    def _publish(self, name: str, rows: DataFrame, load_id: str, table_path: str) -> str:
+        staging = f"{self.root}/_staging/{load_id}/{name}"
+        self._writer(name, rows).mode("overwrite").parquet(staging)
+        target = f"{table_path}/{LOAD_COLUMN}={load_id}"
+        if not rename_path(self.spark, staging, target):
+            raise RuntimeError(f"could not publish {staging} as {target}")
+        return target
+
     def append(self, name: str, rows: DataFrame, load_id: str) -> DataFrame:
-        """Append rows to a table. Returns the appended rows (from staging)."""
-        staged = self.stage(name, rows, load_id)
-        self._writer(name, staged).mode("append").parquet(self.path(name))
+        """Append rows to a table atomically. Returns the appended rows."""
+        target = self._publish(name, rows, load_id, self.path(name))
         if self.on_write is not None:
             self.on_write(name)
-        return staged
+        published = self.spark.read.schema(self._data_schema(name)).parquet(target)
+        return published.select(*schemas.TABLES[name].fieldNames())
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace a table's content with rows computed from the stored table.
@@ -120,7 +143,7 @@ class Warehouse:
         """
         token = uuid.uuid4().hex
         side = f"{self.root}/_replace/{token}/{name}"
-        self._writer(name, rows).mode("overwrite").parquet(side)
+        self._publish(name, rows, token, side)
         old = f"{self.root}/_replace/{token}/old-{name}"
         if self.exists(name):
             rename_path(self.spark, self.path(name), old)
@@ -144,7 +167,5 @@ class Warehouse:
         """Create a warehouse at ``root`` from a snapshot folder of tables."""
         wh = cls(spark, root)
         for name in names:
-            wh._writer(name, scan_table(spark, snapshot_root, name)).mode("overwrite").parquet(
-                wh.path(name)
-            )
+            wh._publish(name, scan_table(spark, snapshot_root, name), "restore", wh.path(name))
         return wh

@@ -103,6 +103,4 @@ def tag_responses(spark, cases=TAG_CASES):
 
 def star_with_artists(spark, wh, names):
     """Store one artist per name (id = 'id-' + name) with no genres yet."""
-    spark.createDataFrame([(f"id-{n}", n) for n in names], schemas.DIM_ARTISTS).write.mode(
-        "overwrite"
-    ).parquet(wh.path("dim_artists"))
+    wh.replace("dim_artists", spark.createDataFrame([(f"id-{n}", n) for n in names], schemas.DIM_ARTISTS))

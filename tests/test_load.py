@@ -139,10 +139,9 @@ def test_restart_after_any_write_equals_one_run(spark, tmp_path_factory, stop_af
 
 def test_new_ids_follow_stored_ones(spark, scratch):
     wh = _wh(spark, scratch)
-    spark.createDataFrame(
+    stored = spark.createDataFrame(
         [(41, None, "t0", "L0")], "play_id long, played_at timestamp, track_id string, listener_id string"
-    ).withColumn("played_at", F.current_timestamp()).write.mode("overwrite").parquet(
-        wh.path("fact_recently_played")
-    )
+    ).withColumn("played_at", F.current_timestamp())
+    wh.replace("fact_recently_played", stored)
     added = load.load_plays(wh, polls(spark, POLL_1))
     assert sorted(r.play_id for r in added.collect()) == [42, 43, 44]
