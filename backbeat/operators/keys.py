@@ -66,9 +66,3 @@ def assign_sequential_ids(
         id_col, (F.lit(start) + F.col("_offset") + F.col("_rn")).cast(id_type)
     )
     return ids.drop("_bucket", "_rn", "_offset")
-
-
-def largest_id(target: DataFrame, id_col: str) -> int:
-    """The largest stored id, 0 for an empty table (one number to the driver)."""
-    value = target.agg(F.max(id_col)).first()[0]
-    return int(value) if value is not None else 0

@@ -22,7 +22,7 @@ from backbeat.operators.enrichment import (
     tag_status,
 )
 from backbeat.functions.text import UNICODE_WHITESPACE
-from backbeat.operators.keys import assign_sequential_ids, insert_if_absent, largest_id
+from backbeat.operators.keys import assign_sequential_ids, insert_if_absent
 from backbeat.sources.tables import scan_table, scan_tag_responses
 from backbeat.sources.warehouse import Warehouse
 
@@ -61,9 +61,7 @@ def enrich_genres(wh: Warehouse, responses: DataFrame) -> EnrichmentResult:
     found = wh.stage("enrich_found", found_genres(status), load_id)
 
     dim_genres = wh.read("dim_genres")
-    wh.append(
-        "dim_genres", new_genre_rows(found, dim_genres, largest_id(dim_genres, "genre_id")), load_id
-    )
+    wh.append("dim_genres", new_genre_rows(found, dim_genres, wh.largest_id("dim_genres")), load_id)
     ids = wh.read("dim_genres")
     links = found.join(ids, "genre_name").select("artist_id", "genre_id")
     wh.append(

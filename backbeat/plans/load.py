@@ -22,7 +22,6 @@ from backbeat.operators.keys import (
     assign_sequential_ids,
     insert_if_absent,
     keep_first_by_key,
-    largest_id,
     nulls_last_key,
 )
 from backbeat.operators.normalize import credits, flatten_items, with_played_at
@@ -108,7 +107,7 @@ def add_plays(wh: Warehouse, items: DataFrame, load_id: str) -> DataFrame:
     candidates = candidate_plays(items)
     stored = wh.read_for("fact_recently_played", candidates)
     new = insert_if_absent(candidates, stored, ["listener_id", "played_at"])
-    numbered = new_plays_with_ids(new, largest_id(wh.read("fact_recently_played"), "play_id"))
+    numbered = new_plays_with_ids(new, wh.largest_id("fact_recently_played"))
     staged = wh.append("fact_recently_played", numbered, load_id)
     return staged.select("play_id", "listener_id", "played_at", "track_id")
 
@@ -175,12 +174,11 @@ def load_plays_no_dedup(wh: Warehouse, polls: DataFrame) -> DataFrame:
     items = flatten_items(polls)
     good = with_played_at(items.where(F.size(item_reasons(items)) == 0))
     rows = good.select("listener_id", "played_at", "track_id", "poll_id", "pos")
-    fact = wh.read("fact_recently_played")
     numbered = assign_sequential_ids(
         rows,
         ["played_at", "listener_id", "poll_id", "pos"],
         utc_hour_bucket(F.col("played_at")),
-        largest_id(fact, "play_id"),
+        wh.largest_id("fact_recently_played"),
         "play_id",
     ).drop("poll_id", "pos")
     staged = wh.append("fact_recently_played", numbered, load_id)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backbeat.functions.time import utc_hour_bucket
-from backbeat.operators.keys import assign_sequential_ids, insert_if_absent, largest_id
+from backbeat.operators.keys import assign_sequential_ids, insert_if_absent
 from backbeat.operators.legacy import legacy_artists, legacy_links, legacy_plays, legacy_tracks
 from backbeat.operators.quality import INT_MAX, INT_MIN, MAX_ID_LENGTH
 from backbeat.sources.warehouse import Warehouse
@@ -83,7 +83,6 @@ def migrate_legacy(wh: Warehouse, flat: DataFrame) -> DataFrame:
         legacy_links(flat), wh.read("bridge_track_artists"), ["track_id", "artist_id"]
     )
     wh.append("bridge_track_artists", links, load_id)
-    fact = wh.read("fact_recently_played")
     candidates = legacy_plays(flat).groupBy("played_at").agg(F.min("track_id").alias("track_id"))
     stored_legacy = (
         wh.read_for("fact_recently_played", candidates)
@@ -94,7 +93,7 @@ def migrate_legacy(wh: Warehouse, flat: DataFrame) -> DataFrame:
         "listener_id", F.lit(None).cast("string")
     )
     numbered = assign_sequential_ids(
-        plays, ["played_at"], utc_hour_bucket(F.col("played_at")), largest_id(fact, "play_id"), "play_id"
+        plays, ["played_at"], utc_hour_bucket(F.col("played_at")), wh.largest_id("fact_recently_played"), "play_id"
     )
     wh.append("fact_recently_played", numbered, load_id)
     return violations
@@ -103,14 +102,13 @@ def migrate_legacy(wh: Warehouse, flat: DataFrame) -> DataFrame:
 def append_table(wh: Warehouse, flat: DataFrame) -> DataFrame:
     """Bulk-append legacy plays to the fact table with no conflict handling."""
     load_id = wh.new_load_id()
-    fact = wh.read("fact_recently_played")
     rows = (
         flat.where(F.col("played_at").isNotNull())
         .select("played_at", "track_id", "id")
         .withColumn("listener_id", F.lit(None).cast("string"))
     )
     numbered = assign_sequential_ids(
-        rows, ["played_at", "id"], utc_hour_bucket(F.col("played_at")), largest_id(fact, "play_id"), "play_id"
+        rows, ["played_at", "id"], utc_hour_bucket(F.col("played_at")), wh.largest_id("fact_recently_played"), "play_id"
     ).drop("id")
     staged = wh.append("fact_recently_played", numbered, load_id)
     return staged.select("played_at", "track_id", "listener_id")

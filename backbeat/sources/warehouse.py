@@ -23,12 +23,25 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from backbeat import schemas
 from backbeat.functions.time import utc_month
-from backbeat.sources.fs import delete_path, make_dirs, path_exists, rename_path
+from backbeat.sources.fs import (
+    delete_path,
+    list_dirs,
+    make_dirs,
+    path_exists,
+    read_text,
+    rename_path,
+    write_text,
+)
 from backbeat.sources.tables import scan_table
 
 # Folder column naming the load that published a table's files.
 LOAD_COLUMN = "load_id"
 
+# Surrogate id column of tables whose new rows get increasing ids. Every
+# published load folder records its largest id in a hidden marker file, so
+# the next id is found by listing load folders, not by scanning the table.
+ID_COLUMNS = {"fact_recently_played": "play_id", "dim_genres": "genre_id"}
+
 # Tables stored in folders per value of a derived column. The fact table is
 # split by the UTC month of the play, so a load's key lookup reads only the
 # months its batch touches (an increment of recent polls: one or two).
@@ -122,6 +135,10 @@ class Warehouse:
     def _publish(self, name: str, rows: DataFrame, load_id: str, table_path: str) -> str:
         staging = f"{self.root}/_staging/{load_id}/{name}"
         self._writer(name, rows).mode("overwrite").parquet(staging)
+        if name in ID_COLUMNS:
+            column = ID_COLUMNS[name]
+            top = self.spark.read.schema(self._data_schema(name)).parquet(staging).agg(F.max(column)).first()[0]
+            write_text(self.spark, f"{staging}/_max_{column}", "" if top is None else str(int(top)))
         target = f"{table_path}/{LOAD_COLUMN}={load_id}"
         if not rename_path(self.spark, staging, target):
             raise RuntimeError(f"could not publish {staging} as {target}")
@@ -152,6 +169,35 @@ class Warehouse:
         if self.on_write is not None:
             self.on_write(name)
 
+    def largest_id(self, name: str) -> int:
+        """The largest stored surrogate id of a table (0 when empty).
+
+        Reads each load folder's marker; only folders without one (written
+        by other tools) are scanned, and only their id column.
+        """
+        column = ID_COLUMNS[name]
+        best, unmarked = 0, []
+        for folder in list_dirs(self.spark, self.path(name)):
+            if not folder.startswith(f"{LOAD_COLUMN}="):
+                continue
+            marker = read_text(self.spark, f"{self.path(name)}/{folder}/_max_{column}")
+            if marker is None:
+                unmarked.append(f"{self.path(name)}/{folder}")
+            elif marker:
+                best = max(best, int(marker))
+        has_loose_files = self.exists(name) and not list_dirs(self.spark, self.path(name))
+        if unmarked or has_loose_files:
+            paths = unmarked if unmarked else [self.path(name)]
+            scanned = (
+                self.spark.read.schema(self._data_schema(name))
+                .option("basePath", self.path(name))
+                .parquet(*paths)
+                .agg(F.max(column))
+                .first()[0]
+            )
+            best = max(best, int(scanned or 0))
+        return best
+
     @staticmethod
     def new_load_id() -> str:
         return uuid.uuid4().hex

@@ -145,3 +145,17 @@ def test_new_ids_follow_stored_ones(spark, scratch):
     wh.replace("fact_recently_played", stored)
     added = load.load_plays(wh, polls(spark, POLL_1))
     assert sorted(r.play_id for r in added.collect()) == [42, 43, 44]
+
+
+def test_largest_id_reads_markers_and_scans_unmarked_folders(spark, scratch):
+    from backbeat.sources.fs import delete_path, list_dirs
+
+    wh = _wh(spark, scratch)
+    load.load_plays(wh, polls(spark, POLL_1))
+    load.load_plays(wh, polls(spark, POLL_2))
+    actual = wh.read("fact_recently_played").agg(F.max("play_id")).first()[0]
+    assert wh.largest_id("fact_recently_played") == actual == 5
+    folders = list_dirs(spark, wh.path("fact_recently_played"))
+    for folder in folders:
+        delete_path(spark, f"{wh.path('fact_recently_played')}/{folder}/_max_play_id")
+    assert wh.largest_id("fact_recently_played") == 5
