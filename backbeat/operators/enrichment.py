@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backbeat.functions.tags import STATUS_ERROR, STATUS_OK, TagBody
+from backbeat.functions.tags import STATUS_OK, TagBody
 from backbeat.functions.text import strip_unicode
 
 
@@ -73,17 +73,13 @@ def tag_status(responses: DataFrame) -> DataFrame:
 
 
 def enrichment_status(pending: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row per pending artist: status and genres from its chosen response."""
-    looked_up = lookup_artist_tags(pending, responses)
-    classified = with_status(looked_up)
-    return classified.select(
-        "artist_id",
-        "artist_name",
-        F.when(F.col("fetched_at").isNull() & F.col("body").isNull(), F.lit(STATUS_ERROR))
-        .otherwise(F.col("status"))
-        .alias("status"),
-        "genres",
-    )
+    """One row per pending artist: status and genres from its chosen response.
+
+    An artist with no landed response has a null body, which classifies as
+    an error, so it stays pending and is retried on the next run.
+    """
+    classified = with_status(lookup_artist_tags(pending, responses))
+    return classified.select("artist_id", "artist_name", "status", "genres")
 
 
 def found_genres(status: DataFrame) -> DataFrame:
