@@ -25,13 +25,17 @@ TOP_TRACKS = 10
 
 
 def read_poll_stream(
-    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Landed polls as a stream, read with the declared nested schema."""
+    """Landed polls as a stream, read with the declared nested schema.
+
+    ``fmt`` is ``parquet`` for landed tables or ``json`` for raw responses,
+    one JSON object per line.
+    """
     reader = spark.readStream.schema(schemas.PLAY_POLLS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+    return reader.json(landing) if fmt == "json" else reader.parquet(landing)
 
 
 def stream_item_plays(polls: DataFrame) -> DataFrame:
