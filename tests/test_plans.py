@@ -27,3 +27,30 @@ def test_report_scans_read_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<artist:string>" in plan
     plan = _plan(reports.run_hourly_playback_totals(spark, folder))
     assert "ReadSchema: struct<played_at:timestamp>" in plan
+
+
+def test_spread_only_reshuffles_small_scans(spark, data_dir):
+    from backbeat.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.read.parquet(f"{data_dir}/sf0.001/play_polls.parquet").coalesce(1)
+    assert spread(small).rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores + 3)
+    assert spread(wide).rdd.getNumPartitions() == cores + 3
+
+
+def test_repairing_repeated_plays_is_idempotent(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from backbeat.plans.reports import dedupe_fact, repeated_plays_audit
+
+    wh = Warehouse.restore(spark, f"{data_dir}/odd", scratch, ["fact_recently_played"])
+    before = wh.read("fact_recently_played")
+    repeats = repeated_plays_audit(before).agg(F.sum(F.col("copies") - 1)).first()[0] or 0
+    total = before.count()
+    wh.replace("fact_recently_played", dedupe_fact(wh.read("fact_recently_played")))
+    once = sorted(map(tuple, wh.read("fact_recently_played").collect()))
+    assert len(once) == total - repeats
+    assert repeated_plays_audit(wh.read("fact_recently_played")).count() == 0
+    wh.replace("fact_recently_played", dedupe_fact(wh.read("fact_recently_played")))
+    assert sorted(map(tuple, wh.read("fact_recently_played").collect())) == once
