@@ -42,7 +42,7 @@ def test_reputation_needs_evidence_and_spreads_to_siblings(spark):
     got = verdicts(spark, ["http://bad.spam.org/", "http://new.org/", "http://other.spam.org/", "http://fresh.org/"], outcomes)
     means = [r[5] for r in got]
     assert [r[4] for r in got][:2] == ["block", "allow"]
-    assert means[0] < means[2] < means[3]
+    assert means[2] < 0.1 and means[3] > 0.5
 
 
 def test_outcomes_come_from_labelled_articles(spark):
