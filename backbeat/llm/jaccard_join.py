@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,8 @@ BAND = 1.5
 FEW_DIFFERENCES = 12
 #: Comparisons of one class handled by one task.
 COMPARED_TOGETHER = 2000
-#: Classes whose ids are broadcast to pick their texts; more are joined by shuffle.
+#: Classes, or places of classes in comparisons, that are broadcast to their texts and
+#: sets (about 100 MB); more are joined by shuffle.
 MAX_BROADCAST_CLASSES = 2_000_000
 
 
@@ -223,16 +225,17 @@ def _together(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Sets of the pairs (``a``, ``b``), each ``a`` before its partners. A class with
     many partners is dealt over several tasks."""
     tasks = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / COMPARED_TOGETHER).cast("int").alias("tasks"))
-    leaders = tasks.join(sets.withColumnRenamed("class", "a"), "a").select(
-        "a", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.lit(None).cast("long").alias("b"), "shingles"
+    leaders = tasks.select(
+        F.col("a").alias("class"), "a", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.lit(None).cast("long").alias("b")
     )
-    partners = (
-        pairs.join(tasks, "a")
-        .join(sets.withColumnRenamed("class", "b"), "b")
-        .select("a", F.pmod(F.hash("b"), F.col("tasks")).alias("task"), "b", "shingles")
+    partners = pairs.join(tasks, "a").select(
+        F.col("b").alias("class"), "a", F.pmod(F.hash("b"), F.col("tasks")).alias("task"), "b"
     )
+    wanted = leaders.unionByName(partners).checkpoint()
+    if wanted.count() <= MAX_BROADCAST_CLASSES:
+        wanted = F.broadcast(wanted)
     return (
-        leaders.unionByName(partners)
+        sets.join(wanted, "class")
         .repartition("a", "task")
         .sortWithinPartitions("a", "task", F.asc_nulls_first("b"))
         .select("a", "b", "shingles")
@@ -313,7 +316,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         for batch in chunks(batches, "text"):
             shingles, firsts = shingle_sets(batch.column("text"), words)
             sets = [shingles[a:b].tobytes() for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
-            yield pa.RecordBatch.from_pydict({"class": batch.column("class"), "shingles": pa.array(sets, pa.binary())})
+            found = pa.RecordBatch.from_pydict({"class": _classes(shingles, firsts), "shingles": pa.array(sets, pa.binary())})
+            # another text can have the same doc_id
+            yield found.filter(pc.equal(found.column("class"), batch.column("class")))
 
     texts = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -333,7 +338,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     picked = F.broadcast(chosen) if chosen.count() <= MAX_BROADCAST_CLASSES else chosen
     sets = (
         texts.join(picked, "doc_id").select("class", "text")
-        .mapInArrow(contents, "class long, shingles binary").dropDuplicates(["class"]).checkpoint()
+        .mapInArrow(contents, "class long, shingles binary").checkpoint()
     )
     member = runs.select("key", "class").unionByName(
         runs.select("key", F.col("pivot").alias("class")).distinct()
@@ -374,6 +379,19 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     )
 
 
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The documents without all but one of each group of near duplicates, all
+    columns kept. The smallest doc_id stays; of rows that repeat its text, one."""
+    classed = near_duplicates(docs, similarity).checkpoint()
+    gone = classed.where("doc_id != component_id").select("doc_id").distinct()
+    left = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    repeated = classed.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+
+
 def run_jaccard_join(spark: SparkSession, root: str) -> DataFrame:
     """Near duplicates of the whole ``documents`` table by four-word shingles."""
     docs = spark.read.parquet(table_path(spark, root, "documents"))

@@ -154,6 +154,18 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
 
 
+def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The documents whose whole text is at least as likely good as bad, all
+    columns kept. Rows are judged where they are read, without a shuffle."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            yield batch.filter(pa.array(scores(batch.column("text"), shared.value) >= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def scores(column: pa.Array, model: QualityModel) -> np.ndarray:
     """Probability of good quality of each text of an Arrow column."""
     totals, counts = np.zeros(len(column)), np.zeros(len(column))
