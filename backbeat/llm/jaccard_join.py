@@ -267,18 +267,18 @@ def _hubs(member: DataFrame) -> DataFrame:
 
 
 def _partners(compared: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes with one hub that can be linked, each once.
+    """Pairs of classes with one hub that can be linked; a pair can come repeatedly.
 
-    They meet at the first difference from the hub that both prefixes hold. With
-    what is left behind it, they must still be able to share enough differences.
+    They meet at differences from the hub that both prefixes hold. With what is left
+    behind the first of these, they must still be able to share enough.
     """
-    looking = compared.where("not linked").select("*", F.posexplode("wide").alias("at", "item")).alias("x")
-    known = compared.select("*", F.posexplode("narrow").alias("at", "item")).alias("y")
+    known = ["a", "b", "size", "apart"]
+    looking = compared.where("not linked").select(*known, F.posexplode("wide").alias("at", "item")).alias("x")
+    known = compared.select(*known, F.posexplode("narrow").alias("at", "item")).alias("y")
     near = f"""x.a = y.a and x.item = y.item and x.b != y.b
         and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)
         and 2 * {100 + percent} * least(x.apart - x.at, y.apart - y.at)
-            >= {100 + percent} * (x.apart + y.apart) - {100 - percent} * (x.size + y.size)
-        and get(array_intersect(x.wide, y.narrow), 0) = x.item"""
+            >= {100 + percent} * (x.apart + y.apart) - {100 - percent} * (x.size + y.size)"""
     return looking.join(known, F.expr(near)).select(
         F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")
     )
