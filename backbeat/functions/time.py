@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 # ISO-8601 instants accepted from payloads: date, 'T', time with optional
 # fraction, and a zone that is 'Z' or a +hh:mm / -hh:mm offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
+_MICROS_PER_MINUTE = 60_000_000
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -45,6 +46,11 @@ def utc_hour_bucket(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / _MICROS_PER_HOUR)
 
 
+def utc_minute_bucket(ts: Column) -> Column:
+    """Number of whole UTC minutes since the epoch, a bucket that sorts like ts."""
+    return F.floor(F.unix_micros(ts) / _MICROS_PER_MINUTE)
+
+
 def utc_hour_start(ts: Column) -> Column:
     """Start of the UTC hour holding an instant."""
     return F.timestamp_micros(utc_hour_bucket(ts) * _MICROS_PER_HOUR)

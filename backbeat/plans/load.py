@@ -6,8 +6,8 @@ a restart after a crash between table writes) adds nothing twice. Tables are
 written parents first: artists, tracks, links, then plays.
 
 Play ids are the largest stored id plus the rank of (played_at, listener_id)
-among the added plays. The ranks are computed per UTC hour and offset by the
-counts of earlier hours, so no step sorts the whole batch in one task.
+among the added plays. The ranks are computed per UTC minute and offset by the
+counts of earlier minutes, so no step sorts the whole batch in one task.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backbeat.functions.time import utc_hour_bucket
+from backbeat.functions.time import utc_minute_bucket
 from backbeat.operators.keys import (
     assign_sequential_ids,
     insert_if_absent,
@@ -36,7 +36,7 @@ def new_plays_with_ids(candidates: DataFrame, start: int) -> DataFrame:
     return assign_sequential_ids(
         candidates,
         ["played_at", "listener_id"],
-        utc_hour_bucket(F.col("played_at")),
+        utc_minute_bucket(F.col("played_at")),
         start,
         "play_id",
     )
@@ -90,10 +90,7 @@ def add_artists(wh: Warehouse, items: DataFrame, load_id: str) -> DataFrame:
 
 def add_tracks(wh: Warehouse, items: DataFrame, load_id: str) -> DataFrame:
     new = insert_if_absent(candidate_tracks(items), wh.read("dim_tracks"), ["track_id"])
-    staged = wh.append(
-        "dim_tracks", new.withColumn("duration_ms", F.col("duration_ms").cast("int")), load_id
-    )
-    return staged.withColumn("duration_ms", F.col("duration_ms").cast("long"))
+    return wh.append("dim_tracks", new, load_id)
 
 
 def add_links(wh: Warehouse, items: DataFrame, load_id: str) -> DataFrame:
@@ -177,7 +174,7 @@ def load_plays_no_dedup(wh: Warehouse, polls: DataFrame) -> DataFrame:
     numbered = assign_sequential_ids(
         rows,
         ["played_at", "listener_id", "poll_id", "pos"],
-        utc_hour_bucket(F.col("played_at")),
+        utc_minute_bucket(F.col("played_at")),
         wh.largest_id("fact_recently_played"),
         "play_id",
     ).drop("poll_id", "pos")

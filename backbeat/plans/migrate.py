@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backbeat.functions.time import utc_hour_bucket
+from backbeat.functions.time import utc_minute_bucket
 from backbeat.operators.keys import assign_sequential_ids, insert_if_absent
 from backbeat.operators.legacy import legacy_artists, legacy_links, legacy_plays, legacy_tracks
 from backbeat.operators.quality import INT_MAX, INT_MIN, MAX_ID_LENGTH
@@ -78,7 +78,7 @@ def migrate_legacy(wh: Warehouse, flat: DataFrame) -> DataFrame:
     artists = insert_if_absent(legacy_artists(flat), wh.read("dim_artists"), ["artist_id"])
     wh.append("dim_artists", artists, load_id)
     tracks = insert_if_absent(legacy_tracks(flat), wh.read("dim_tracks"), ["track_id"])
-    wh.append("dim_tracks", tracks.withColumn("duration_ms", F.col("duration_ms").cast("int")), load_id)
+    wh.append("dim_tracks", tracks, load_id)
     links = insert_if_absent(
         legacy_links(flat), wh.read("bridge_track_artists"), ["track_id", "artist_id"]
     )
@@ -93,7 +93,7 @@ def migrate_legacy(wh: Warehouse, flat: DataFrame) -> DataFrame:
         "listener_id", F.lit(None).cast("string")
     )
     numbered = assign_sequential_ids(
-        plays, ["played_at"], utc_hour_bucket(F.col("played_at")), wh.largest_id("fact_recently_played"), "play_id"
+        plays, ["played_at"], utc_minute_bucket(F.col("played_at")), wh.largest_id("fact_recently_played"), "play_id"
     )
     wh.append("fact_recently_played", numbered, load_id)
     return violations
@@ -108,7 +108,7 @@ def append_table(wh: Warehouse, flat: DataFrame) -> DataFrame:
         .withColumn("listener_id", F.lit(None).cast("string"))
     )
     numbered = assign_sequential_ids(
-        rows, ["played_at", "id"], utc_hour_bucket(F.col("played_at")), wh.largest_id("fact_recently_played"), "play_id"
+        rows, ["played_at", "id"], utc_minute_bucket(F.col("played_at")), wh.largest_id("fact_recently_played"), "play_id"
     ).drop("id")
     staged = wh.append("fact_recently_played", numbered, load_id)
     return staged.select("played_at", "track_id", "listener_id")

@@ -17,13 +17,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Delete a path recursively. Only called on paths this library created."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     fs.mkdirs(hpath)
@@ -69,6 +62,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, without hidden ones."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = (s.getPath().getName() for s in fs.listStatus(hpath))
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
 def shared_scratch_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session's settings.
 

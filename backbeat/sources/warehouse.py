@@ -10,6 +10,9 @@ staging folder and then moved into the table as the folder
 ``<table>/load_id=<id>`` with a single rename, so a reader (or a crashed
 job) sees all of an append or none of it. The published folder is also what
 the load returns, so its result does not change when the table grows later.
+
+Files that lie in a table's folder without a load folder, written by other tools,
+are read too.
 """
 
 from __future__ import annotations
@@ -24,8 +27,8 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from backbeat import schemas
 from backbeat.functions.time import utc_month
 from backbeat.sources.fs import (
-    delete_path,
     list_dirs,
+    list_names,
     make_dirs,
     path_exists,
     read_text,
@@ -54,7 +57,7 @@ PARTITIONS: dict[str, tuple[str, Callable[[], Column]]] = {
 class Warehouse:
     """Tables under ``root``: ``root/<table>`` is a Parquet folder.
 
-    ``on_write`` is called with the table name after each table write; a
+    One job at a time may write. ``on_write`` is called with the table name after each table write; a
     caller can use it to report progress (or, in tests, to stop a load).
     """
 
@@ -67,6 +70,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.on_write = on_write
+        self._finish_swaps()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -90,9 +94,26 @@ class Warehouse:
 
     def read_stored(self, name: str) -> DataFrame:
         """The table with its partition column, if it has one."""
-        if not self.exists(name):
-            return self.spark.createDataFrame([], self._stored_schema(name))
-        return self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+        loads, loose = self._parts(name)
+        reader = self.spark.read.option("basePath", self.path(name))
+        stored = None
+        if loads:
+            stored = reader.schema(self._stored_schema(name)).parquet(f"{self.path(name)}/{LOAD_COLUMN}=*")
+        if loose:
+            rows = reader.schema(schemas.TABLES[name]).parquet(*loose).select(*schemas.TABLES[name].fieldNames())
+            rows = rows.withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
+            if name in PARTITIONS:
+                column, value = PARTITIONS[name]
+                rows = rows.withColumn(column, value())
+            stored = rows if stored is None else stored.unionByName(rows)
+        return self.spark.createDataFrame([], self._stored_schema(name)) if stored is None else stored
+
+    def _parts(self, name: str) -> tuple[list[str], list[str]]:
+        """Paths of the table's load folders, and of whatever else it holds."""
+        loads, loose = [], []
+        for entry in list_names(self.spark, self.path(name)):
+            (loads if entry.startswith(f"{LOAD_COLUMN}=") else loose).append(f"{self.path(name)}/{entry}")
+        return loads, loose
 
     def read(self, name: str) -> DataFrame:
         """The stored table, or an empty frame of its schema if never written."""
@@ -155,47 +176,54 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace a table's content with rows computed from the stored table.
 
-        The new content is written to a side folder first; the swap is two
-        renames, so readers never see a half-written table.
+        The new content is written to a side folder first and swapped in by
+        renames, so readers never see a half-written table. The content before
+        stays under ``_replaced``. A swap that broke off is undone or finished
+        when the warehouse is next opened.
         """
         token = uuid.uuid4().hex
         side = f"{self.root}/_replace/{token}/{name}"
         self._publish(name, rows, token, side)
-        old = f"{self.root}/_replace/{token}/old-{name}"
         if self.exists(name):
-            rename_path(self.spark, self.path(name), old)
-        rename_path(self.spark, side, self.path(name))
-        delete_path(self.spark, old)
+            self._move(self.path(name), f"{self.root}/_replacing/{name}")
+        try:
+            self._move(side, self.path(name))
+        finally:
+            self._finish_swaps()
         if self.on_write is not None:
             self.on_write(name)
 
+    def _move(self, source: str, target: str) -> None:
+        if path_exists(self.spark, target) or not rename_path(self.spark, source, target):
+            raise RuntimeError(f"could not move {source} to {target}")
+
+    def _finish_swaps(self) -> None:
+        """Put a table back whose successor never came; file away one that has it."""
+        for name in list_dirs(self.spark, f"{self.root}/_replacing"):
+            old = f"{self.root}/_replacing/{name}"
+            if self.exists(name):
+                self._move(old, f"{self.root}/_replaced/{uuid.uuid4().hex}/{name}")
+            else:
+                self._move(old, self.path(name))
+
     def largest_id(self, name: str) -> int:
         """The largest stored surrogate id of a table (0 when empty).
 
-        Reads each load folder's marker; only folders without one (written
-        by other tools) are scanned, and only their id column.
+        Reads each load folder's marker; only what has none (written by other
+        tools) is scanned, and only its id column.
         """
         column = ID_COLUMNS[name]
-        best, unmarked = 0, []
-        for folder in list_dirs(self.spark, self.path(name)):
-            if not folder.startswith(f"{LOAD_COLUMN}="):
-                continue
-            marker = read_text(self.spark, f"{self.path(name)}/{folder}/_max_{column}")
+        loads, unmarked = self._parts(name)
+        best = 0
+        for folder in loads:
+            marker = read_text(self.spark, f"{folder}/_max_{column}")
             if marker is None:
-                unmarked.append(f"{self.path(name)}/{folder}")
+                unmarked.append(folder)
             elif marker:
                 best = max(best, int(marker))
-        has_loose_files = self.exists(name) and not list_dirs(self.spark, self.path(name))
-        if unmarked or has_loose_files:
-            paths = unmarked if unmarked else [self.path(name)]
-            scanned = (
-                self.spark.read.schema(self._data_schema(name))
-                .option("basePath", self.path(name))
-                .parquet(*paths)
-                .agg(F.max(column))
-                .first()[0]
-            )
-            best = max(best, int(scanned or 0))
+        if unmarked:
+            reader = self.spark.read.schema(schemas.TABLES[name]).option("recursiveFileLookup", "true")
+            best = max(best, int(reader.parquet(*unmarked).agg(F.max(column)).first()[0] or 0))
         return best
 
     @staticmethod

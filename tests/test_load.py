@@ -1,5 +1,7 @@
 """Keyed loads of polled plays into a warehouse built by each test."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,7 +150,7 @@ def test_new_ids_follow_stored_ones(spark, scratch):
 
 
 def test_largest_id_reads_markers_and_scans_unmarked_folders(spark, scratch):
-    from backbeat.sources.fs import delete_path, list_dirs
+    from backbeat.sources.fs import list_dirs
 
     wh = _wh(spark, scratch)
     load.load_plays(wh, polls(spark, POLL_1))
@@ -157,5 +159,5 @@ def test_largest_id_reads_markers_and_scans_unmarked_folders(spark, scratch):
     assert wh.largest_id("fact_recently_played") == actual == 5
     folders = list_dirs(spark, wh.path("fact_recently_played"))
     for folder in folders:
-        delete_path(spark, f"{wh.path('fact_recently_played')}/{folder}/_max_play_id")
+        os.remove(f"{wh.path('fact_recently_played')}/{folder}/_max_play_id")
     assert wh.largest_id("fact_recently_played") == 5
