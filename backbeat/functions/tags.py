@@ -2,7 +2,8 @@
 
 The body is parsed once into a VARIANT (``try_parse_json``), which keeps the
 difference between a missing key, a JSON null, a lone object and a list, and
-never raises on malformed text. ``artist.tags.tag`` may be a list of tag
+never raises on malformed text. Text after the document makes a body invalid; of
+repeated keys the last counts. ``artist.tags.tag`` may be a list of tag
 objects or a single object; a single object counts as a list of one.
 """
 
@@ -27,6 +28,22 @@ def _is_object(v: Column) -> Column:
     return F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
 
 
+def parse_document(body: Column) -> Column:
+    """The body as a VARIANT, or null unless it is exactly one JSON document.
+
+    The parser stops at the end of the first document. The body is therefore parsed
+    as the first of two list items, of which the second, its own hash, must follow.
+    """
+    mark = F.xxhash64(body)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit("\n,"), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "long") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def allow_repeated_keys(df: DataFrame) -> None:
+    """Let the session's JSON parser take objects that repeat a key."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 class TagBody:
     """Column expressions over one response body column.
 
@@ -48,7 +65,8 @@ class TagBody:
 
     def with_parsed(self, df: DataFrame) -> DataFrame:
         """Add the helper columns (drop them with ``drop(*TagBody.HELPERS)``)."""
-        df = df.withColumn(self.DOC, F.try_parse_json(self.body))
+        allow_repeated_keys(df)
+        df = df.withColumn(self.DOC, parse_document(self.body))
         df = df.select(
             "*",
             F.try_variant_get(self.doc, "$.artist", "variant").alias(self.ARTIST),
@@ -68,7 +86,7 @@ class TagBody:
     @property
     def is_json(self) -> Column:
         """True for any well-formed JSON document, false otherwise, null for null."""
-        return F.when(self.body.isNotNull(), F.try_parse_json(self.body).isNotNull())
+        return F.when(self.body.isNotNull(), parse_document(self.body).isNotNull())
 
     def tag_names(self) -> Column:
         """Each tag's name when it is an object with a string name, else null."""

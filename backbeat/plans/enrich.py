@@ -7,6 +7,7 @@ pending and are retried on the next run. Only ok responses write rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,11 +45,14 @@ def new_genre_rows(genre_names: DataFrame, dim_genres: DataFrame, start: int) ->
     ).select("genre_id", "genre_name")
 
 
-def enrich_genres(wh: Warehouse, responses: DataFrame) -> EnrichmentResult:
+def enrich_genres(
+    wh: Warehouse, responses: DataFrame, before_load: Callable[[DataFrame], None] | None = None
+) -> EnrichmentResult:
     """Enrich every pending artist; store new genres and ok artists' links.
 
     The status frame is staged before any write, because the writes change
-    the very tables that define which artists are pending.
+    the very tables that define which artists are pending. ``before_load`` gets
+    it before the warehouse changes, to keep a log that no crash can outrun.
     """
     spark = wh.spark
     load_id = wh.new_load_id()
@@ -58,6 +62,8 @@ def enrich_genres(wh: Warehouse, responses: DataFrame) -> EnrichmentResult:
         empty = spark.createDataFrame([], STATUS_COLUMNS)
         return EnrichmentResult(empty, wh.read("dim_genres"), empty_links)
     status = wh.stage("enrich_status", enrichment_status(pending, responses), load_id)
+    if before_load is not None:
+        before_load(status)
     found = wh.stage("enrich_found", found_genres(status), load_id)
 
     dim_genres = wh.read("dim_genres")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backbeat import schemas
-from backbeat.functions.tags import TagBody
+from backbeat.functions.tags import TagBody, allow_repeated_keys
 from backbeat.sources.fs import path_exists
 
 
@@ -65,6 +65,7 @@ def scan_tag_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def with_json_flag(responses: DataFrame) -> DataFrame:
     """Add is_json: whether body is a well-formed JSON document (null for null)."""
+    allow_repeated_keys(responses)
     return responses.withColumn("is_json", TagBody(F.col("body")).is_json)
 
 

@@ -82,8 +82,9 @@ def stream_ingest(
     enrich_log: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
-    """Load each micro-batch of landed polls as a quarantine load.
+    """Load each micro-batch of landed polls (``fmt`` parquet or json) as a quarantine load.
 
     With ``responses``, pending artists are enriched after every micro-batch
     and each batch's statuses are written under ``enrich_log``.
@@ -94,16 +95,21 @@ def stream_ingest(
         try:
             load_star_quarantine(wh, batch)
             if responses is not None:
-                status = enrich_genres(wh, responses).status
-                if enrich_log:
-                    status.write.mode("overwrite").parquet(f"{enrich_log}/batch_id={batch_id}")
+                log = (lambda status: _log_status(status, f"{enrich_log}/batch_id={batch_id}")) if enrich_log else None
+                enrich_genres(wh, responses, log)
         finally:
             batch.unpersist()
 
-    polls = read_poll_stream(spark, landing, max_files_per_trigger)
+    polls = read_poll_stream(spark, landing, max_files_per_trigger, fmt)
     return _start(polls, handle, checkpoint, "append", available_now)
 
 
+def _log_status(status: DataFrame, folder: str) -> None:
+    """Add to the micro-batch's log. A replayed batch no longer sees the artists
+    that its first run enriched, so their rows must stay."""
+    status.write.mode("append").parquet(folder)
+
+
 def latest_enrichment(spark: SparkSession, enrich_log: str) -> DataFrame:
     """Each artist ever pending with the status of the last batch that saw it."""
     log = spark.read.parquet(enrich_log)
