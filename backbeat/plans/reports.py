@@ -113,7 +113,7 @@ def top_genres(
         track_genres(bridge_track_artists, bridge_artist_genres), "track_id"
     )
     per_genre = reached.groupBy("genre_id").agg(F.sum("n").alias("plays"))
-    named = per_genre.join(F.broadcast(dim_genres), "genre_id")
+    named = per_genre.join(dim_genres, "genre_id")
     return (
         named.select("genre_name", F.col("plays").cast("long").alias("plays"))
         .orderBy(F.desc("plays"), F.asc("genre_name"))
@@ -142,7 +142,7 @@ def monthly_genre_plays(
     per_track = plays_per_track(fact, utc_month(F.col("played_at")).alias("month"))
     reached = per_track.join(track_genres(bridge_track_artists, bridge_artist_genres), "track_id")
     per_genre = reached.groupBy("month", "genre_id").agg(F.sum("n").cast("long").alias("plays"))
-    return per_genre.join(F.broadcast(dim_genres), "genre_id").select(
+    return per_genre.join(dim_genres, "genre_id").select(
         "month", "genre_name", "plays"
     )
 
@@ -196,7 +196,7 @@ def star_join(
     per_track = (
         bridge_track_artists.join(dim_artists, "artist_id")
         .join(bridge_artist_genres, "artist_id")
-        .join(F.broadcast(dim_genres), "genre_id")
+        .join(dim_genres, "genre_id")
         .select("track_id", "artist_id", "artist_name", "genre_id", "genre_name")
     )
     return fact.join(per_track, "track_id").select(
