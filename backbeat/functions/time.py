@@ -41,6 +41,11 @@ def utc_hour(ts: Column) -> Column:
     return F.pmod(F.floor(micros / _MICROS_PER_HOUR), F.lit(24)).cast("int")
 
 
+def wall_clock(ts: Column, tz: str) -> Column:
+    """An instant whose UTC calendar fields are those of ``ts`` in time zone ``tz``."""
+    return F.from_utc_timestamp(ts, tz)
+
+
 def utc_hour_bucket(ts: Column) -> Column:
     """Number of whole UTC hours since the epoch, a bucket that sorts like ts."""
     return F.floor(F.unix_micros(ts) / _MICROS_PER_HOUR)

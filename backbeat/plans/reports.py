@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backbeat.functions.text import UNICODE_WHITESPACE, strip_unicode
-from backbeat.functions.time import utc_date, utc_hour, utc_month
+from backbeat.functions.time import utc_date, utc_hour, utc_month, wall_clock
 from backbeat.operators.legacy import split_artists_report
 from backbeat.operators.quality import audit_star_quality, check_foreign_keys
 from backbeat.schemas import STAR_TABLES
@@ -34,17 +34,17 @@ def _minutes(seconds_sum: Column, divisor: int) -> Column:
 # --- Flat-table reports ----------------------------------------------------
 
 
-def daily_listening_totals(flat: DataFrame) -> DataFrame:
-    """Minutes per UTC day, newest first; rows with no played_at form a null day."""
-    daily = flat.groupBy(utc_date(F.col("played_at")).alias("listen_date")).agg(
+def daily_listening_totals(flat: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Minutes per day in ``tz``, newest first; rows with no played_at form a null day."""
+    daily = flat.groupBy(utc_date(wall_clock(F.col("played_at"), tz)).alias("listen_date")).agg(
         _minutes(F.sum("duration_s"), 60).alias("total_mins")
     )
     return daily.orderBy(F.col("listen_date").desc_nulls_first())
 
 
-def hourly_playback_totals(flat: DataFrame) -> DataFrame:
-    """Plays per UTC hour of day over all dates; a null hour counts rows without time."""
-    hourly = flat.groupBy(utc_hour(F.col("played_at")).alias("hour_of_day")).agg(
+def hourly_playback_totals(flat: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Plays per hour of day in ``tz`` over all dates; a null hour counts rows without time."""
+    hourly = flat.groupBy(utc_hour(wall_clock(F.col("played_at"), tz)).alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("play_count")
     )
     return hourly.orderBy(F.col("hour_of_day").asc_nulls_last())
@@ -211,11 +211,10 @@ def star_join(
     )
 
 
-def daily_totals_star(fact: DataFrame, dim_tracks: DataFrame) -> DataFrame:
-    """Minutes per UTC day over the star; missing tracks or durations add nothing."""
-    per_day = fact.groupBy(utc_date(F.col("played_at")).alias("listen_date"), "track_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+def daily_totals_star(fact: DataFrame, dim_tracks: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Minutes per day in ``tz`` over the star; missing tracks or durations add nothing."""
+    day = utc_date(wall_clock(F.col("played_at"), tz)).alias("listen_date")
+    per_day = fact.groupBy(day, "track_id").agg(F.count(F.lit(1)).alias("n"))
     seconds = dim_tracks.select(
         "track_id", F.floor(F.col("duration_ms") / 1000).cast("long").alias("duration_s")
     )
@@ -226,9 +225,9 @@ def daily_totals_star(fact: DataFrame, dim_tracks: DataFrame) -> DataFrame:
     return daily.orderBy(F.col("listen_date").desc_nulls_first())
 
 
-def hourly_totals_star(fact: DataFrame) -> DataFrame:
-    """Fact rows per UTC hour of day, repeats counted."""
-    hourly = fact.groupBy(utc_hour(F.col("played_at")).alias("hour_of_day")).agg(
+def hourly_totals_star(fact: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Fact rows per hour of day in ``tz``, repeats counted."""
+    hourly = fact.groupBy(utc_hour(wall_clock(F.col("played_at"), tz)).alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("play_count")
     )
     return hourly.orderBy(F.col("hour_of_day").asc_nulls_last())
