@@ -58,8 +58,14 @@ def scan_play_payloads(
     return spread(reader.json(path) if fmt == "json" else reader.parquet(path))
 
 
-def scan_tag_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Landed artist-info responses; body is kept as raw text."""
+def scan_tag_responses(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Landed artist-info responses; body is kept as raw text.
+
+    With ``fmt`` ``json`` the folder holds one JSON object per line, whose ``body``
+    is the response as text or as the object itself.
+    """
+    if fmt == "json":
+        return spread(spark.read.schema(schemas.TAG_RESPONSES).json(table_path(spark, root, "tag_responses")))
     return spread(scan_table(spark, root, "tag_responses"))
 
 
