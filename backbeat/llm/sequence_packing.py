@@ -14,6 +14,7 @@ documents one by one, at every size of the corpus.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections import Counter
@@ -40,6 +41,9 @@ END_ID = 2
 #: Longer texts are encoded in parts of about this many characters.
 PART_CHARS = 1 << 20
 
+#: How the tokenizer splits texts into words before it merges.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # A single space between other characters starts a new word for the tokenizer, so a
 # text can be cut before it without changing any token.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -60,12 +64,53 @@ def text_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     yield text[start:] if start else text
 
 
-def encode_texts(tokenizer, texts: list[str], end_id: int) -> list[np.ndarray]:
-    """Token ids of every text, ended by ``end_id``."""
-    parts = [list(text_parts(text)) for text in texts]
-    encodings = iter(tokenizer.encode_batch_fast([p for own in parts for p in own], add_special_tokens=False))
-    end = np.array([end_id], "<u4")
-    return [np.concatenate([*(np.array(next(encodings).ids, "<u4") for _ in own), end]) for own in parts]
+class TextEncoder:
+    """Token ids of texts as a byte-level tokenizer file has them.
+
+    Where the file numbers its tokens in the order of its merges, they can serve as ranks,
+    and a faster library gives the same ids. It gives up on very long runs of white
+    space; the tokenizer itself encodes those texts.
+    """
+
+    def __init__(self, source: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(source)
+        model = json.loads(source)
+        ids, merges = model["model"]["vocab"], model["model"]["merges"]
+        pairs = [merge if isinstance(merge, str) else " ".join(merge) for merge in merges]
+        if [ids[pair.replace(" ", "")] for pair in pairs] != list(range(256, 256 + len(pairs))):
+            raise ValueError("the tokenizer file does not number its tokens in the order of its merges")
+        special = {token["content"]: token["id"] for token in model["added_tokens"]}
+        self.fast = tiktoken.Encoding(
+            "file",
+            pat_str=WORDS,
+            mergeable_ranks={_token_bytes(t): i for t, i in ids.items() if t not in special},
+            special_tokens=special,
+        )
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def document(self, text: str | None, end_id: int) -> np.ndarray:
+        """Ids of the whole text, ended by ``end_id``."""
+        parts = [self.ids(part) for part in text_parts(text or "")]
+        return np.concatenate([*parts, [end_id]]).astype("<u4")
+
+
+def _token_bytes(token: str) -> bytes:
+    """The bytes that a token of the file stands for. Printable bytes are written as
+    themselves and the others, in order, as the characters from 256 on."""
+    return bytes(_BYTE_OF[character] for character in token)
+
+
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_OF = {chr(b): b for b in _PRINTED}
+_BYTE_OF |= {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 
 def cut_documents(
@@ -83,13 +128,11 @@ def cut_documents(
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark keeps the cores busy
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
+        encoder = TextEncoder(shared.value)
         for batch in chunks(batches, "text"):
             rows, pieces, starts, lengths, parts = [], [], [], [], []
-            for row, ids in enumerate(encode_texts(tokenizer, batch.column("text").fill_null("").to_pylist(), end_id)):
+            for row, text in enumerate(batch.column("text").to_pylist()):
+                ids = encoder.document(text, end_id)
                 edges = [0, *range((len(ids) - 1) % size + 1, len(ids) + 1, size)]
                 for piece, (start, end) in enumerate(zip(edges, edges[1:])):
                     rows.append(row)

@@ -63,6 +63,16 @@ def test_runs_equal_placing_one_by_one(seed):
     assert assert_gapless(rows, size) == one_by_one(lengths, size)
 
 
+def test_ids_are_those_of_the_tokenizer_file():
+    source = open(tokenizer_file(), encoding="utf-8").read()
+    encoder, tokenizer = sequence_packing.TextEncoder(source), Tokenizer.from_str(source)
+    chance = random.Random(4)
+    letters = [*map(chr, range(0x250)), *map(chr, range(0x2000, 0x2070)), "\u3000", "\u0301", "½", "Ⅳ", "😀", *WORDS * 40]
+    texts = ["".join(chance.choices(letters, k=chance.randint(0, 30))) for _ in range(5000)]
+    for text in [*texts, " " * 1_500_000, "\n" * 1_500_000 + "a", "a" * 300_000]:
+        assert encoder.ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_long_texts_are_encoded_as_a_whole():
     tokenizer = Tokenizer.from_file(tokenizer_file())
     chance = random.Random(3)
