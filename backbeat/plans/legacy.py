@@ -11,7 +11,7 @@ from backbeat.operators.legacy import (
     split_artists_report,
 )
 from backbeat.functions.text import UNICODE_WHITESPACE
-from backbeat.plans.migrate import migration_violations
+from backbeat.plans.migrate import MigrationBatch, migration_violations
 from backbeat.sources.tables import scan_legacy_table
 
 
@@ -40,7 +40,7 @@ def run_split_artists_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_migration_violations(spark: SparkSession, root: str) -> DataFrame:
-    return migration_violations(scan_legacy_table(spark, root))
+    return migration_violations(MigrationBatch.of(scan_legacy_table(spark, root)))
 
 
 # --- Reference SQL (DuckDB dialect) for tests ------------------------------------

@@ -5,6 +5,9 @@ only when their key is not stored, stored rows never change, and a rerun (or
 a restart after a crash between table writes) adds nothing twice. Tables are
 written parents first: artists, tracks, links, then plays.
 
+A load reads the landing once: the judged items are staged on the shared file
+system, and every table reads from there only the columns it needs.
+
 Play ids are the largest stored id plus the rank of (played_at, listener_id)
 among the added plays. The ranks are computed per UTC minute and offset by the
 counts of earlier minutes, so no step sorts the whole batch in one task.
@@ -12,6 +15,8 @@ counts of earlier minutes, so no step sorts the whole batch in one task.
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,21 +30,39 @@ from backbeat.operators.keys import (
     nulls_last_key,
 )
 from backbeat.operators.normalize import credits, flatten_items, with_played_at
-from backbeat.operators.quality import item_reasons, reject_invalid_batch
+from backbeat.operators.quality import item_reasons
 from backbeat.sources.warehouse import Warehouse
 
 PLAY_COLUMNS = "play_id bigint, listener_id string, played_at timestamp, track_id string"
 
 
-def new_plays_with_ids(candidates: DataFrame, start: int) -> DataFrame:
-    """Number plays start+1, ... in (played_at, listener_id) order."""
-    return assign_sequential_ids(
-        candidates,
-        ["played_at", "listener_id"],
-        utc_minute_bucket(F.col("played_at")),
-        start,
-        "play_id",
-    )
+# Items as a load stages them, with the reasons that make an item bad.
+STAGED_COLUMNS = (
+    "poll_id",
+    "pos",
+    "listener_id",
+    "played_at",
+    "track_id",
+    "track_name",
+    "album_name",
+    "duration_ms",
+    "artists",
+    "reasons",
+)
+
+
+def append_plays(
+    wh: Warehouse, plays: DataFrame, load_id: str, order: Sequence[str] = ("played_at", "listener_id")
+) -> DataFrame:
+    """Append plays with ids that go on from the largest stored one, in ``order``,
+    which starts with played_at.
+
+    Numbering needs the plays twice, so they are staged first.
+    """
+    staged = wh.stage("new_plays", plays, load_id)
+    start = wh.largest_id("fact_recently_played")
+    minute = utc_minute_bucket(F.col("played_at"))
+    return wh.append("fact_recently_played", assign_sequential_ids(staged, order, minute, start, "play_id"), load_id)
 
 
 # --- Candidate frames ------------------------------------------------------------
@@ -101,12 +124,10 @@ def add_links(wh: Warehouse, items: DataFrame, load_id: str) -> DataFrame:
 
 
 def add_plays(wh: Warehouse, items: DataFrame, load_id: str) -> DataFrame:
-    candidates = candidate_plays(items)
+    candidates = wh.stage("candidate_plays", candidate_plays(items), load_id)
     stored = wh.read_for("fact_recently_played", candidates)
     new = insert_if_absent(candidates, stored, ["listener_id", "played_at"])
-    numbered = new_plays_with_ids(new, wh.largest_id("fact_recently_played"))
-    staged = wh.append("fact_recently_played", numbered, load_id)
-    return staged.select("play_id", "listener_id", "played_at", "track_id")
+    return append_plays(wh, new, load_id).select("play_id", "listener_id", "played_at", "track_id")
 
 
 def load_items(wh: Warehouse, items: DataFrame, load_id: str) -> DataFrame:
@@ -126,6 +147,12 @@ class LoadResult:
     violations: DataFrame
 
 
+def stage_items(wh: Warehouse, polls: DataFrame, load_id: str) -> DataFrame:
+    """All items of the polls with the reasons that make each bad, written once."""
+    items = with_played_at(flatten_items(polls))
+    return wh.stage("items", items.withColumn("reasons", item_reasons(items)).select(*STAGED_COLUMNS), load_id)
+
+
 def load_star(wh: Warehouse, polls: DataFrame) -> LoadResult:
     """Validate the whole batch first; load it only when no item breaks a rule.
 
@@ -133,53 +160,80 @@ def load_star(wh: Warehouse, polls: DataFrame) -> LoadResult:
     """
     load_id = wh.new_load_id()
     wh.create_missing()
-    violations = wh.stage("violations", reject_invalid_batch(polls), load_id)
+    items = stage_items(wh, polls, load_id)
+    violations = wh.stage("violations", bad_items(items), load_id)
     if not violations.isEmpty():
         empty = wh.spark.createDataFrame([], PLAY_COLUMNS)
         return LoadResult(empty, violations)
-    items = with_played_at(flatten_items(polls)).persist()
-    try:
-        return LoadResult(load_items(wh, items, load_id), violations)
-    finally:
-        items.unpersist()
+    return LoadResult(load_items(wh, items, load_id), violations)
+
+
+def bad_items(items: DataFrame) -> DataFrame:
+    """Every (poll_id, pos, reason) of staged items, once."""
+    return items.select("poll_id", "pos", F.explode("reasons").alias("reason")).distinct()
 
 
 def load_star_quarantine(wh: Warehouse, polls: DataFrame) -> LoadResult:
     """Set bad items aside with their reasons and load all the good ones."""
     load_id = wh.new_load_id()
     wh.create_missing(["quarantine", "dim_artists", "dim_tracks", "bridge_track_artists", "fact_recently_played"])
-    items = with_played_at(flatten_items(polls))
-    judged = items.withColumn("_reasons", item_reasons(items)).persist()
-    bad = (
-        judged.where(F.size("_reasons") > 0)
-        .select("poll_id", "pos", F.explode("_reasons").alias("reason"))
-        .distinct()
-    )
-    wh.append(
-        "quarantine", insert_if_absent(bad, wh.read("quarantine"), ["poll_id", "pos", "reason"]), load_id
-    )
-    good = judged.where(F.size("_reasons") == 0).drop("_reasons")
-    try:
-        return LoadResult(load_items(wh, good, load_id), wh.read("quarantine"))
-    finally:
-        judged.unpersist()
+    items = stage_items(wh, polls, load_id)
+    key = ["poll_id", "pos", "reason"]
+    wh.append("quarantine", insert_if_absent(bad_items(items), wh.read("quarantine"), key), load_id)
+    plays = load_items(wh, items.where(F.size("reasons") == 0), load_id)
+    return LoadResult(plays, wh.read("quarantine"))
+
+
+LANDING = "play_polls"
+
+
+def _micros(time: datetime.datetime) -> int:
+    epoch = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
+    return (time - epoch) // datetime.timedelta(microseconds=1)
+
+
+def polls_between(polls: DataFrame, after: int | None, until: int) -> DataFrame:
+    """Polls taken after one time and up to another, in microseconds since 1970. The
+    limits are plain values, so the scan skips files and row groups outside them."""
+    wanted = F.col("polled_at") <= F.timestamp_micros(F.lit(until))
+    if after is not None:
+        wanted &= F.col("polled_at") > F.timestamp_micros(F.lit(after))
+    return polls.where(wanted)
+
+
+def load_star_incremental(
+    wh: Warehouse, polls: DataFrame, until: datetime.datetime | None = None
+) -> LoadResult:
+    """Load the polls taken since the last run, up to and with ``until`` (a time with a
+    zone; by default that of the latest poll), as a quarantine load does.
+
+    The time up to which the landing was read is stored after the load. If a run breaks
+    off before that, the next one reads the same polls again, and those already stored
+    add nothing. A run without new polls writes nothing. All polls taken up to ``until``
+    must have landed: one that lands later is not read.
+    """
+    wh.create_missing(["landing_marks"])
+    marks = wh.read("landing_marks").where(F.col("source") == LANDING)
+    after = marks.agg(F.max(F.unix_micros("read_to"))).first()[0]
+    if until is None:
+        last = polls.agg(F.max(F.unix_micros("polled_at"))).first()[0]
+    else:
+        last = _micros(until)
+    if last is None or (after is not None and last <= after):
+        return LoadResult(wh.spark.createDataFrame([], PLAY_COLUMNS), wh.read("quarantine"))
+    result = load_star_quarantine(wh, polls_between(polls, after, last))
+    mark = wh.spark.range(1).select(F.lit(LANDING).alias("source"), F.timestamp_micros(F.lit(last)).alias("read_to"))
+    wh.append("landing_marks", mark, wh.new_load_id())
+    return result
 
 
 def load_plays_no_dedup(wh: Warehouse, polls: DataFrame) -> DataFrame:
     """Append one fact row per good item, without play deduplication."""
-    load_id = wh.new_load_id()
     items = flatten_items(polls)
     good = with_played_at(items.where(F.size(item_reasons(items)) == 0))
-    rows = good.select("listener_id", "played_at", "track_id", "poll_id", "pos")
-    numbered = assign_sequential_ids(
-        rows,
-        ["played_at", "listener_id", "poll_id", "pos"],
-        utc_minute_bucket(F.col("played_at")),
-        wh.largest_id("fact_recently_played"),
-        "play_id",
-    ).drop("poll_id", "pos")
-    staged = wh.append("fact_recently_played", numbered, load_id)
-    return staged.select("listener_id", "played_at", "track_id")
+    order = ("played_at", "listener_id", "poll_id", "pos")
+    added = append_plays(wh, good.select(*order, "track_id"), wh.new_load_id(), order)
+    return added.select("listener_id", "played_at", "track_id")
 
 
 def load_new_tracks(wh: Warehouse, polls: DataFrame) -> DataFrame:

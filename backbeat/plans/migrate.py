@@ -9,15 +9,16 @@ insert-if-absent, parents first, so a rerun adds nothing.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, fields
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backbeat.functions.time import utc_minute_bucket
-from backbeat.operators.keys import assign_sequential_ids, insert_if_absent
+from backbeat.operators.keys import insert_if_absent
 from backbeat.operators.legacy import legacy_artists, legacy_links, legacy_plays, legacy_tracks
 from backbeat.operators.quality import INT_MAX, INT_MIN, MAX_ID_LENGTH
+from backbeat.plans.load import append_plays
 from backbeat.sources.warehouse import Warehouse
 
 VIOLATION_COLUMNS = "rule string, table_name string, violations bigint"
@@ -27,11 +28,29 @@ def _long_id(c):
     return F.coalesce(F.char_length(c) > MAX_ID_LENGTH, F.lit(False))
 
 
-def migration_violations(flat: DataFrame) -> DataFrame:
+@dataclass
+class MigrationBatch:
+    """The rows that the flat table gives for each star table."""
+
+    tracks: DataFrame
+    artists: DataFrame
+    links: DataFrame
+    plays: DataFrame
+
+    @classmethod
+    def of(cls, flat: DataFrame) -> MigrationBatch:
+        return cls(legacy_tracks(flat), legacy_artists(flat), legacy_links(flat), legacy_plays(flat))
+
+    def staged(self, wh: Warehouse, load_id: str) -> MigrationBatch:
+        """The same rows, computed once and read back."""
+        return MigrationBatch(
+            **{f.name: wh.stage(f"migrated_{f.name}", getattr(self, f.name), load_id) for f in fields(self)}
+        )
+
+
+def migration_violations(batch: MigrationBatch) -> DataFrame:
     """(rule, table_name, violations) for every broken rule of the derived rows."""
-    tracks = legacy_tracks(flat)
-    artists = legacy_artists(flat)
-    plays = legacy_plays(flat)
+    tracks, artists, plays = batch.tracks, batch.artists, batch.plays
     checks = [
         (
             tracks,
@@ -72,18 +91,17 @@ def migrate_legacy(wh: Warehouse, flat: DataFrame) -> DataFrame:
     """Validate, then load the migration batch; returns the violations (empty when loaded)."""
     load_id = wh.new_load_id()
     wh.create_missing()
-    violations = wh.stage("migration_violations", migration_violations(flat), load_id)
+    batch = MigrationBatch.of(flat).staged(wh, load_id)
+    violations = wh.stage("migration_violations", migration_violations(batch), load_id)
     if not violations.isEmpty():
         return violations
-    artists = insert_if_absent(legacy_artists(flat), wh.read("dim_artists"), ["artist_id"])
+    artists = insert_if_absent(batch.artists, wh.read("dim_artists"), ["artist_id"])
     wh.append("dim_artists", artists, load_id)
-    tracks = insert_if_absent(legacy_tracks(flat), wh.read("dim_tracks"), ["track_id"])
+    tracks = insert_if_absent(batch.tracks, wh.read("dim_tracks"), ["track_id"])
     wh.append("dim_tracks", tracks, load_id)
-    links = insert_if_absent(
-        legacy_links(flat), wh.read("bridge_track_artists"), ["track_id", "artist_id"]
-    )
+    links = insert_if_absent(batch.links, wh.read("bridge_track_artists"), ["track_id", "artist_id"])
     wh.append("bridge_track_artists", links, load_id)
-    candidates = legacy_plays(flat).groupBy("played_at").agg(F.min("track_id").alias("track_id"))
+    candidates = batch.plays.groupBy("played_at").agg(F.min("track_id").alias("track_id"))
     stored_legacy = (
         wh.read_for("fact_recently_played", candidates)
         .where(F.col("listener_id").isNull())
@@ -92,23 +110,16 @@ def migrate_legacy(wh: Warehouse, flat: DataFrame) -> DataFrame:
     plays = insert_if_absent(candidates, stored_legacy, ["played_at"]).withColumn(
         "listener_id", F.lit(None).cast("string")
     )
-    numbered = assign_sequential_ids(
-        plays, ["played_at"], utc_minute_bucket(F.col("played_at")), wh.largest_id("fact_recently_played"), "play_id"
-    )
-    wh.append("fact_recently_played", numbered, load_id)
+    append_plays(wh, plays, load_id, ["played_at"])
     return violations
 
 
 def append_table(wh: Warehouse, flat: DataFrame) -> DataFrame:
     """Bulk-append legacy plays to the fact table with no conflict handling."""
-    load_id = wh.new_load_id()
     rows = (
         flat.where(F.col("played_at").isNotNull())
         .select("played_at", "track_id", "id")
         .withColumn("listener_id", F.lit(None).cast("string"))
     )
-    numbered = assign_sequential_ids(
-        rows, ["played_at", "id"], utc_minute_bucket(F.col("played_at")), wh.largest_id("fact_recently_played"), "play_id"
-    ).drop("id")
-    staged = wh.append("fact_recently_played", numbered, load_id)
-    return staged.select("played_at", "track_id", "listener_id")
+    added = append_plays(wh, rows, wh.new_load_id(), ["played_at", "id"])
+    return added.select("played_at", "track_id", "listener_id")

@@ -107,6 +107,9 @@ QUARANTINE = StructType(
     ]
 )
 
+# How far a landing was read: one row per incremental load.
+LANDING_MARKS = StructType([StructField("source", StringType()), StructField("read_to", TimestampType())])
+
 TABLES = {
     "play_polls": PLAY_POLLS,
     "tag_responses": TAG_RESPONSES,
@@ -118,6 +121,7 @@ TABLES = {
     "bridge_artist_genres": BRIDGE_ARTIST_GENRES,
     "fact_recently_played": FACT_RECENTLY_PLAYED,
     "quarantine": QUARANTINE,
+    "landing_marks": LANDING_MARKS,
 }
 
 STAR_TABLES = (
