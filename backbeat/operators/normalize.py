@@ -113,36 +113,33 @@ def polled_plays(polls: DataFrame) -> DataFrame:
     )
 
 
-def flatten_to_legacy(polls: DataFrame) -> DataFrame:
-    """Legacy-shaped flat rows from polled plays, one per (listener_id, played_at).
+def flat_plays(polls: DataFrame) -> DataFrame:
+    """Every item with a parseable played_at in the shape of the flat table.
 
-    Each key takes its values from the item in the earliest (polled_at,
-    poll_id, position). Artists are joined by ', ' in credit order, skipping
-    null names; durations become whole seconds, rounded down.
+    ``place`` orders the items by (polled_at, poll_id, position). Artists are joined by
+    ', ' in credit order, skipping null names; durations become whole seconds, rounded
+    down, and may be too large for the table.
     """
     items = with_played_at(flatten_items(polls)).where(F.col("played_at").isNotNull())
     names = F.filter(F.col("artists.name"), lambda n: n.isNotNull())
-    rows = items.select(
-        "listener_id",
-        "played_at",
-        F.struct(
-            F.col("polled_at"),
-            F.col("poll_id"),
-            F.col("pos"),
-            F.col("track_id"),
-            F.col("track_name"),
-            F.coalesce(F.array_join(names, ", "), F.lit("")).alias("artist"),
-            F.col("album_name").alias("album"),
-            F.floor(F.col("duration_ms") / 1000).cast("int").alias("duration_s"),
-        ).alias("v"),
-    )
-    first = rows.groupBy("listener_id", "played_at").agg(F.min("v").alias("v"))
-    return first.select(
+    return items.select(
         "listener_id",
         "played_at",
-        "v.track_id",
-        "v.track_name",
-        "v.artist",
-        "v.album",
-        "v.duration_s",
+        F.struct("polled_at", "poll_id", "pos").alias("place"),
+        "track_id",
+        "track_name",
+        F.coalesce(F.array_join(names, ", "), F.lit("")).alias("artist"),
+        F.col("album_name").alias("album"),
+        F.floor(F.col("duration_ms") / 1000).alias("duration_s"),
     )
+
+
+FLAT_VALUES = ("track_id", "track_name", "artist", "album", "duration_s")
+
+
+def flatten_to_legacy(polls: DataFrame) -> DataFrame:
+    """Legacy-shaped flat rows from polled plays, one per (listener_id, played_at), with
+    the values of the item that comes first."""
+    rows = flat_plays(polls).withColumn("duration_s", F.col("duration_s").cast("int"))
+    first = rows.groupBy("listener_id", "played_at").agg(F.min(F.struct("place", *FLAT_VALUES)).alias("v"))
+    return first.select("listener_id", "played_at", *(f"v.{value}" for value in FLAT_VALUES))

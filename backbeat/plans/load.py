@@ -31,7 +31,7 @@ from backbeat.operators.keys import (
 )
 from backbeat.operators.normalize import credits, flatten_items, with_played_at
 from backbeat.operators.quality import item_reasons
-from backbeat.sources.warehouse import Warehouse
+from backbeat.sources.warehouse import ID_COLUMNS, Warehouse
 
 PLAY_COLUMNS = "play_id bigint, listener_id string, played_at timestamp, track_id string"
 
@@ -51,18 +51,21 @@ STAGED_COLUMNS = (
 )
 
 
-def append_plays(
-    wh: Warehouse, plays: DataFrame, load_id: str, order: Sequence[str] = ("played_at", "listener_id")
-) -> DataFrame:
-    """Append plays with ids that go on from the largest stored one, in ``order``,
-    which starts with played_at.
+def append_numbered(wh: Warehouse, name: str, rows: DataFrame, load_id: str, order: Sequence[str]) -> DataFrame:
+    """Append rows to a table of plays with ids that go on from the largest stored one,
+    in ``order``, which starts with played_at.
 
-    Numbering needs the plays twice, so they are staged first.
+    Numbering needs the rows twice, so they are staged first.
     """
-    staged = wh.stage("new_plays", plays, load_id)
-    start = wh.largest_id("fact_recently_played")
+    staged = wh.stage(f"new_{name}", rows, load_id)
     minute = utc_minute_bucket(F.col("played_at"))
-    return wh.append("fact_recently_played", assign_sequential_ids(staged, order, minute, start, "play_id"), load_id)
+    return wh.append(name, assign_sequential_ids(staged, order, minute, wh.largest_id(name), ID_COLUMNS[name]), load_id)
+
+
+def append_plays(
+    wh: Warehouse, plays: DataFrame, load_id: str, order: Sequence[str] = ("played_at", "listener_id")
+) -> DataFrame:
+    return append_numbered(wh, "fact_recently_played", plays, load_id, order)
 
 
 # --- Candidate frames ------------------------------------------------------------

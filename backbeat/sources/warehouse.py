@@ -43,14 +43,15 @@ LOAD_COLUMN = "load_id"
 # Surrogate id column of tables whose new rows get increasing ids. Every
 # published load folder records its largest id in a hidden marker file, so
 # the next id is found by listing load folders, not by scanning the table.
-ID_COLUMNS = {"fact_recently_played": "play_id", "dim_genres": "genre_id"}
+ID_COLUMNS = {"fact_recently_played": "play_id", "dim_genres": "genre_id", "recently_played_tracks": "id"}
 
-# Tables stored in folders per value of a derived column. The fact table is
+# Tables stored in folders per value of a derived column. Tables of plays are
 # split by the UTC month of the play, so a load's key lookup reads only the
 # months its batch touches (an increment of recent polls: one or two).
 # Months rather than days keep folders large enough to avoid small files.
 PARTITIONS: dict[str, tuple[str, Callable[[], Column]]] = {
-    "fact_recently_played": ("play_month", lambda: utc_month(F.col("played_at"))),
+    name: ("play_month", lambda: utc_month(F.col("played_at")))
+    for name in ("fact_recently_played", "recently_played_tracks")
 }
 
 
