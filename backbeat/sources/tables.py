@@ -69,6 +69,13 @@ def scan_tag_responses(spark: SparkSession, root: str, fmt: str = "parquet") ->
     return spread(scan_table(spark, root, "tag_responses"))
 
 
+def write_json(rows: DataFrame, path: str) -> None:
+    """Land rows as JSON, one object per line, so that reading them with their declared
+    schema gives the same rows: times keep their microseconds and their zone."""
+    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    rows.write.options(**options).json(path)
+
+
 def with_json_flag(responses: DataFrame) -> DataFrame:
     """Add is_json: whether body is a well-formed JSON document (null for null)."""
     allow_repeated_keys(responses)
