@@ -64,3 +64,19 @@ def utc_hour_start(ts: Column) -> Column:
 def utc_month(ts: Column) -> Column:
     """First day of the UTC month of an instant."""
     return F.trunc(utc_date(ts), "month")
+
+
+def utc_text(ts: Column) -> Column:
+    """An instant as text in UTC without a zone, such as '2024-01-02 03:04:05.678'."""
+    micros = F.unix_micros(ts)
+    zero = F.lit(0)
+    seconds = (F.pmod(micros, F.lit(_MICROS_PER_DAY)) / F.lit(1_000_000).cast("decimal(8,0)")).cast("decimal(18,6)")
+    time_of_day = F.make_dt_interval(zero, zero, zero, seconds)
+    return (utc_date(ts).cast("timestamp_ntz") + time_of_day).cast("string")
+
+
+def parse_stored(text: Column) -> Column:
+    """Parse a time as databases write it. Without an offset it is taken as UTC."""
+    full = F.when(text.rlike(r"[+-]\d{2}\z"), F.concat(text, F.lit(":00")))
+    full = full.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})\z"), text)
+    return F.to_timestamp(full.otherwise(F.concat(text, F.lit("Z"))))

@@ -14,12 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backbeat.functions.time import is_iso_instant
-from backbeat.operators.normalize import (
-    explode_artists,
-    flatten_items,
-    project_tracks,
-    track_artist_links,
-)
+from backbeat.operators.normalize import flatten_items
 
 # Longest id a VARCHAR(50) key column holds, in characters.
 MAX_ID_LENGTH = 50
@@ -64,87 +59,85 @@ def _outside_int(c: Column) -> Column:
     return (c < INT_MIN) | (c > INT_MAX)
 
 
-def _unpivot_counts(agg_row: DataFrame, labels: list[tuple[str, ...]], names: list[str]) -> DataFrame:
-    """Turn a one-row frame of counts c0, c1, ... into one row per label."""
-    exprs = []
-    for i, label in enumerate(labels):
-        exprs.append(F.struct(*[F.lit(v).alias(n) for v, n in zip(label, names)], F.col(f"c{i}").alias("violations")))
-    return agg_row.select(F.explode(F.array(*exprs)).alias("r")).select("r.*").where(
-        F.col("violations") > 0
+def _batch_rows(polls: DataFrame) -> DataFrame:
+    """The rows of all four frames of the normalised batch from one scan, each with its
+    ``frame`` and nulls in the columns that the frame does not have. Rows repeat."""
+    items = flatten_items(polls)
+    artists = F.coalesce(F.col("artists"), F.array())
+
+    def row(frame: str, **values: Column) -> Column:
+        columns = [
+            values.get(name, F.lit(None)).cast(kind).alias(name)
+            for name, kind in (
+                ("track_id", "string"),
+                ("track_name", "string"),
+                ("album_name", "string"),
+                ("duration_ms", "long"),
+                ("artist_id", "string"),
+                ("artist_name", "string"),
+                ("played_at", "string"),
+            )
+        ]
+        return F.struct(F.lit(frame).alias("frame"), *columns)
+
+    track_id = F.col("track_id")
+    values = {name: F.col(name) for name in ("track_name", "album_name", "duration_ms")}
+    rows = F.concat(
+        F.array(row("tracks", track_id=track_id, **values), row("plays", played_at=F.col("played_at_text"))),
+        F.transform(artists, lambda a: row("artists", artist_id=a["id"], artist_name=a["name"])),
+        F.transform(artists, lambda a: row("links", track_id=track_id, artist_id=a["id"])),
     )
+    return items.select(F.inline(rows))
 
 
-def _batch_frames(polls: DataFrame) -> dict[str, DataFrame]:
-    items = flatten_items(polls)
-    return {
-        "tracks": project_tracks(items),
-        "artists": explode_artists(items),
-        "links": track_artist_links(items),
-        "plays": items.select(F.col("played_at_text").alias("played_at")),
-    }
+def _violations(polls: DataFrame, rules: list[tuple[tuple[str, ...], Column]], names: list[str]) -> DataFrame:
+    """One row per broken rule: its labels, named ``names`` and led by the frame, and how
+    many of the frame's rows break it. Plays count each time, other rows once.
+
+    Only rows that break a rule reach the shuffle.
+    """
+    rules = [(labels, (F.col("frame") == labels[0]) & condition) for labels, condition in rules]
+    rows = _batch_rows(polls).where(reduce(Column.__or__, [condition for _, condition in rules]))
+    rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+    broken = F.array(
+        *[F.when(c, F.struct(*[F.lit(v).alias(n) for v, n in zip(labels, names)])) for labels, c in rules]
+    )
+    found = rows.select(F.explode(F.array_compact(broken)).alias("rule"), "frame", "n")
+    times = F.when(F.col("frame") == "plays", F.col("n")).otherwise(1)
+    return found.groupBy("rule").agg(F.sum(times).alias("violations")).select("rule.*", "violations")
 
 
 def check_not_null(polls: DataFrame) -> DataFrame:
     """Required columns of the normalised batch holding nulls: (frame, column_name, violations)."""
-    frames = _batch_frames(polls)
     required = {
         "tracks": ("track_id", "track_name"),
         "artists": ("artist_id", "artist_name"),
         "links": ("track_id", "artist_id"),
         "plays": ("played_at",),
     }
-    parts = []
-    for frame, cols in required.items():
-        agg = frames[frame].agg(
-            *[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(cols)]
-        )
-        parts.append(_unpivot_counts(agg, [(frame, c) for c in cols], ["frame", "column_name"]))
-    return reduce(DataFrame.unionByName, parts)
+    rules = [((frame, c), F.col(c).isNull()) for frame, columns in required.items() for c in columns]
+    return _violations(polls, rules, ["frame", "column_name"])
 
 
 def check_unique(polls: DataFrame) -> DataFrame:
     """Ids carrying more than one attribute set: (frame, key_value, copies)."""
-    frames = _batch_frames(polls)
-    parts = []
-    for frame, key in (("tracks", "track_id"), ("artists", "artist_id")):
-        counts = (
-            frames[frame]
-            .where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1)
-        )
-        parts.append(counts.select(F.lit(frame).alias("frame"), F.col(key).alias("key_value"), "copies"))
-    return reduce(DataFrame.unionByName, parts)
+    rows = _batch_rows(polls).where(F.col("frame").isin("tracks", "artists"))
+    key = F.when(F.col("frame") == "tracks", F.col("track_id")).otherwise(F.col("artist_id"))
+    counts = rows.distinct().groupBy("frame", key.alias("key_value")).agg(F.count(F.lit(1)).alias("copies"))
+    return counts.where(F.col("key_value").isNotNull() & (F.col("copies") > 1))
 
 
 def check_domains(polls: DataFrame) -> DataFrame:
     """Values the star's column types cannot hold: (frame, column_name, rule, violations)."""
-    frames = _batch_frames(polls)
-    checks = {
-        "tracks": [
-            ("track_id", "long_id", _long_text(F.col("track_id"))),
-            ("duration_ms", "int_overflow", _outside_int(F.col("duration_ms"))),
-        ],
-        "artists": [("artist_id", "long_id", _long_text(F.col("artist_id")))],
-        "links": [
-            ("track_id", "long_id", _long_text(F.col("track_id"))),
-            ("artist_id", "long_id", _long_text(F.col("artist_id"))),
-        ],
-        "plays": [
-            (
-                "played_at",
-                "bad_timestamp",
-                F.col("played_at").isNotNull() & ~is_iso_instant(F.col("played_at")),
-            )
-        ],
-    }
-    parts = []
-    for frame, rules in checks.items():
-        agg = frames[frame].agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(rules)])
-        labels = [(frame, col, rule) for col, rule, _ in rules]
-        parts.append(_unpivot_counts(agg, labels, ["frame", "column_name", "rule"]))
-    return reduce(DataFrame.unionByName, parts)
+    long_ids = (("tracks", "track_id"), ("artists", "artist_id"), ("links", "track_id"), ("links", "artist_id"))
+    rules = [((frame, c, "long_id"), F.coalesce(_long_text(F.col(c)), F.lit(False))) for frame, c in long_ids]
+    overflow = F.coalesce(_outside_int(F.col("duration_ms")), F.lit(False))
+    bad_time = F.col("played_at").isNotNull() & ~is_iso_instant(F.col("played_at"))
+    rules += [
+        (("tracks", "duration_ms", "int_overflow"), overflow),
+        (("plays", "played_at", "bad_timestamp"), bad_time),
+    ]
+    return _violations(polls, rules, ["frame", "column_name", "rule"])
 
 
 # Item-level reasons that make an ingest batch invalid.

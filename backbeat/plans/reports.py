@@ -165,19 +165,16 @@ def star_to_flat(
         F.col("album_name").alias("album"),
         F.floor(F.col("duration_ms") / 1000).cast("int").alias("duration_s"),
     )
-    return (
-        fact.join(tracks, "track_id", "left")
-        .join(artist_strings, "track_id", "left")
-        .select(
-            F.col("play_id").alias("id"),
-            "track_id",
-            "track_name",
-            "artist",
-            "album",
-            "duration_s",
-            "played_at",
-            "listener_id",
-        )
+    # tracks meet their artists first, so the plays are joined once
+    return fact.join(tracks.join(artist_strings, "track_id", "full"), "track_id", "left").select(
+        F.col("play_id").alias("id"),
+        "track_id",
+        "track_name",
+        "artist",
+        "album",
+        "duration_s",
+        "played_at",
+        "listener_id",
     )
 
 

@@ -16,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from backbeat import schemas
 from backbeat.functions.time import parse_instant, utc_hour_start
-from backbeat.plans.enrich import enrich_genres
+from backbeat.plans.enrich import STATUS_COLUMNS, enrich_genres
 from backbeat.plans.load import load_star_quarantine
+from backbeat.sources.fs import path_exists
 from backbeat.sources.warehouse import Warehouse
 
 # Most plays kept by the continuously maintained top-tracks report.
@@ -107,8 +108,11 @@ def _log_status(status: DataFrame, folder: str) -> None:
 
 
 def latest_enrichment(spark: SparkSession, enrich_log: str) -> DataFrame:
-    """Each artist ever pending with the status of the last batch that saw it."""
-    log = spark.read.parquet(enrich_log)
+    """Each artist ever pending with the status of the last batch that saw it. None are
+    there if no batch found a pending artist, as no log is written then."""
+    if not path_exists(spark, enrich_log):
+        return spark.createDataFrame([], STATUS_COLUMNS)
+    log = spark.read.schema(f"{STATUS_COLUMNS}, batch_id int").parquet(enrich_log)
     last = log.groupBy("artist_id").agg(
         F.max(F.struct("batch_id", "artist_name", "status", "genres")).alias("v")
     )
