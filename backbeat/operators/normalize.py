@@ -15,24 +15,31 @@ from pyspark.sql import functions as F
 from backbeat.functions.time import parse_instant
 
 
+# Columns of a flattened item and where a poll's items hold them.
+ITEM_FIELDS = {
+    "played_at_text": "played_at",
+    "track_id": "track.id",
+    "track_name": "track.name",
+    "album_name": "track.album.name",
+    "duration_ms": "track.duration_ms",
+    "artists": "track.artists",
+}
+
+
+def item_fields(polls: DataFrame, *columns: str) -> DataFrame:
+    """One row per item of every poll with its poll's ids, position and only the given
+    columns of ITEM_FIELDS, so that the scan reads no other nested fields."""
+    fields = [F.col(f"items.{ITEM_FIELDS[name]}").alias(name) for name in columns]
+    poll = ("poll_id", "listener_id", "polled_at")
+    items = polls.select(*poll, F.posexplode(F.arrays_zip(*fields)).alias("pos", "item"))
+    return items.select(*poll, F.col("pos").cast("int").alias("pos"), *(F.col(f"item.{name}") for name in columns))
+
+
 def flatten_items(polls: DataFrame) -> DataFrame:
     """One row per item of every poll, with its 0-based position in the poll."""
-    items = polls.select(
-        "poll_id", "listener_id", "polled_at", F.posexplode("items").alias("pos", "item")
-    )
-    return items.select(
-        "poll_id",
-        "listener_id",
-        "polled_at",
-        F.col("pos").cast("int").alias("pos"),
-        F.col("item.played_at").alias("played_at_text"),
-        F.col("item.track.id").alias("track_id"),
-        F.col("item.track.name").alias("track_name"),
-        F.col("item.track.album.name").alias("album_name"),
-        F.col("item.track.duration_ms").alias("duration_ms"),
-        F.coalesce(F.size("item.track.artists"), F.lit(0)).cast("int").alias("artist_count"),
-        F.col("item.track.artists").alias("artists"),
-    )
+    items = item_fields(polls, *ITEM_FIELDS)
+    count = F.coalesce(F.size("artists"), F.lit(0)).cast("int").alias("artist_count")
+    return items.select(*items.columns[:-1], count, "artists")
 
 
 def flat_items(polls: DataFrame) -> DataFrame:
@@ -89,12 +96,11 @@ class NormalizedBatch:
 
 
 def normalize_plays(polls: DataFrame) -> NormalizedBatch:
-    items = flatten_items(polls)
     return NormalizedBatch(
-        plays=project_plays(items),
-        tracks=project_tracks(items),
-        artists=explode_artists(items),
-        links=track_artist_links(items),
+        plays=project_plays(item_fields(polls, "played_at_text", "track_id")),
+        tracks=project_tracks(item_fields(polls, "track_id", "track_name", "album_name", "duration_ms")),
+        artists=explode_artists(item_fields(polls, "artists")),
+        links=track_artist_links(item_fields(polls, "track_id", "artists")),
     )
 
 
@@ -106,7 +112,7 @@ def polled_plays(polls: DataFrame) -> DataFrame:
     is partial (map-side) on the key, so a hot listener or track only adds
     rows to many small groups, never one large one.
     """
-    items = with_played_at(flat_items(polls)).where(F.col("played_at").isNotNull())
+    items = with_played_at(item_fields(polls, "played_at_text", "track_id")).where(F.col("played_at").isNotNull())
     return items.groupBy("listener_id", "played_at").agg(
         F.min("polled_at").alias("first_polled_at"),
         F.min("track_id").alias("track_id"),

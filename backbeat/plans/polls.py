@@ -6,15 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backbeat.operators.normalize import (
-    explode_artists,
-    flat_items,
-    flatten_items,
-    flatten_to_legacy,
-    normalize_plays,
-    project_tracks,
-    track_artist_links,
-)
+from backbeat.operators.normalize import flat_items, flatten_to_legacy, item_fields, normalize_plays
 from backbeat.operators.quality import check_domains, check_not_null, check_unique, reject_invalid_batch
 from backbeat.sources.tables import scan_play_payloads, scan_table, table_path
 
@@ -26,7 +18,7 @@ def polls_at(spark: SparkSession, root: str) -> DataFrame:
 def track_attribute_conflicts(polls: DataFrame, dim_tracks: DataFrame) -> DataFrame:
     """Track ids whose polled attribute sets disagree with each other or the stored row."""
     sets = (
-        flat_items(polls)
+        item_fields(polls, "track_id", "track_name", "album_name", "duration_ms")
         .where(F.col("track_id").isNotNull())
         .select("track_id", "track_name", "album_name", "duration_ms")
         .distinct()
@@ -57,15 +49,15 @@ def run_flatten_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_project_tracks(spark: SparkSession, root: str) -> DataFrame:
-    return project_tracks(flat_items(polls_at(spark, root)))
+    return normalize_plays(polls_at(spark, root)).tracks
 
 
 def run_explode_artists(spark: SparkSession, root: str) -> DataFrame:
-    return explode_artists(flatten_items(polls_at(spark, root)))
+    return normalize_plays(polls_at(spark, root)).artists
 
 
 def run_track_artist_links(spark: SparkSession, root: str) -> DataFrame:
-    return track_artist_links(flatten_items(polls_at(spark, root)))
+    return normalize_plays(polls_at(spark, root)).links
 
 
 def run_normalize_plays(spark: SparkSession, root: str) -> DataFrame:

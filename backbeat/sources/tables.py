@@ -88,7 +88,8 @@ def poll_summary(polls: DataFrame) -> DataFrame:
         "poll_id",
         "listener_id",
         "polled_at",
-        F.coalesce(F.size("items"), F.lit(0)).cast("int").alias("item_count"),
+        # one field of the items tells their number as well as all of them
+        F.coalesce(F.size("items.played_at"), F.lit(0)).cast("int").alias("item_count"),
     )
 
 

@@ -1,9 +1,10 @@
 """Plan shapes that matter at scale: pruned scans and pruned partitions."""
 
 from backbeat.operators.normalize import flatten_items
-from backbeat.plans import reports
+from backbeat.plans import polls, reports
 from backbeat.plans.load import candidate_plays
 from backbeat.plans.polls import polls_at
+from backbeat.sources import tables
 from backbeat.sources.warehouse import Warehouse
 from backbeat.operators.keys import insert_if_absent
 
@@ -29,6 +30,22 @@ def test_report_scans_read_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<played_at:timestamp>" in plan
 
 
+def test_scans_of_polls_read_only_needed_nested_fields(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    for runner, fields in (
+        (tables.run_scan_play_payloads, "struct<played_at:string>"),
+        (polls.run_explode_artists, "struct<track:struct<artists:array<struct<id:string,name:string>>>>"),
+        (polls.run_track_artist_links, "struct<track:struct<id:string,artists:array<struct<id:string,name:string>>>>"),
+        (polls.run_normalize_plays, "struct<played_at:string,track:struct<id:string>>"),
+    ):
+        plan = runner(spark, folder)._jdf.queryExecution().explainString(_formatted(spark))
+        assert f"items:array<{fields}>" in plan
+
+
+def _formatted(spark):
+    return spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+
+
 def test_spread_only_reshuffles_small_scans(spark, data_dir):
     from backbeat.sources.tables import spread
 
