@@ -1,9 +1,11 @@
-"""Texts of Arrow batches as numpy arrays, for operators that run in Python tasks."""
+"""Helpers that operators share: free column names, and texts of Arrow batches as numpy
+arrays for those that run in Python tasks."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 #: Text handled at a time. A longer text is handled alone, so memory follows it.
 CHUNK_BYTES = 4 << 20
@@ -13,6 +15,17 @@ _INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
 _BYTES = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def unused_names(table: DataFrame, *names: str) -> list[str]:
+    """The names, with underscores in front until the table has no such column."""
+    taken = {column.lower() for column in table.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        found.append(name)
+    return found
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in a row, and where each starts and the last
     ends. Null texts are empty."""

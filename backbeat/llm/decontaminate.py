@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backbeat.llm.url_reputation import UPPER
+from backbeat.llm.arrays import unused_names
 from backbeat.sources.tables import table_path
 
 #: ASCII characters that separate words. They are listed one by one because Java
@@ -118,8 +119,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Rows with a null ``doc_id`` are kept only when no such row is contaminated.
     """
-    bad = find_contamination(docs, benchmark).where(F.size("hit") > 0).select(F.col("doc_id").alias("bad"))
-    return docs.join(bad.distinct(), F.col("doc_id").eqNullSafe(F.col("bad")), "left_anti")
+    (bad,) = unused_names(docs, "bad")
+    found = find_contamination(docs, benchmark).where(F.size("hit") > 0).select(F.col("doc_id").alias(bad))
+    return docs.join(found.distinct(), F.col("doc_id").eqNullSafe(F.col(bad)), "left_anti")
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -128,21 +130,22 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Rows are matched to their hits by id and text; texts without hits, null
     ones included, stay as they are.
     """
+    key, hit, pieces = unused_names(docs, "key", "hit", "pieces")
+    own_key = F.struct("doc_id", F.sha2("text", 256).alias("sha"))
     hits = (
-        find_contamination(docs.withColumn("doc_id", F.struct("doc_id", F.sha2("text", 256).alias("sha"))), benchmark)
+        find_contamination(docs.select(own_key.alias("doc_id"), "text"), benchmark)
         .where(F.size("hit") > 0)
-        .select(F.col("doc_id").alias("_key"), F.col("hit").alias("_hit"))
-        .dropDuplicates(["_key"])
+        .select(F.col("doc_id").alias(key), F.col("hit").alias(hit))
+        .dropDuplicates([key])
     )
     # each piece is a word with what stands before it; the last is the rest of the text
-    pieces = F.regexp_extract_all("text", F.lit(f"[{SEPARATORS}]*[^{SEPARATORS}]*"), F.lit(0))
-    stay = F.array_except(F.sequence(F.lit(1), F.size("_pieces")), F.col("_hit"))
-    cut = F.array_join(F.transform(stay, lambda i: F.get("_pieces", i - 1)), "")
-    key = F.struct("doc_id", F.sha2("text", 256).alias("sha"))
+    split = F.regexp_extract_all("text", F.lit(f"[{SEPARATORS}]*[^{SEPARATORS}]*"), F.lit(0))
+    stay = F.array_except(F.sequence(F.lit(1), F.size(pieces)), F.col(hit))
+    cut = F.array_join(F.transform(stay, lambda i: F.get(pieces, i - 1)), "")
     return (
-        docs.join(hits, key.eqNullSafe(F.col("_key")), "left")
-        .withColumn("_pieces", F.when(F.col("_hit").isNotNull(), pieces))
-        .withColumn("text", F.when(F.col("_hit").isNotNull(), cut).otherwise(F.col("text")))
+        docs.join(hits, own_key.eqNullSafe(F.col(key)), "left")
+        .withColumn(pieces, F.when(F.col(hit).isNotNull(), split))
+        .withColumn("text", F.when(F.col(hit).isNotNull(), cut).otherwise(F.col("text")))
         .select(*docs.columns)
     )
 

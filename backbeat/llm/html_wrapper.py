@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,9 @@ TEMPLATE_PAGES = 10
 #: Hosts (about 1 KB each) and template texts broadcast at most; more are joined by shuffle.
 MAX_BROADCAST_HOSTS = 50_000
 
+#: Elements nested deeper than this hang on the last element above it.
+DEEPEST = 200
+
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("iframe noembed noframes script style template textarea title".split())
@@ -54,14 +58,15 @@ class Node:
 
 def parse(source: str) -> Node:
     """Tree of a page's block elements. Text between them is a block with its
-    character references decoded and white space as single spaces."""
+    character references decoded and white space as single spaces. Elements may be nested
+    to any depth, but the tree has at most DEEPEST levels above its leaves."""
     root = Node("html")
     stack, text, at = [root], [], 0
 
     def flush() -> None:
         block = " ".join(html.unescape("".join(text)).split())
         if block:
-            stack[-1].children.append(block)
+            stack[min(len(stack), DEEPEST) - 1].children.append(block)
         text.clear()
 
     while token := _TOKEN.search(source, at):
@@ -81,14 +86,14 @@ def parse(source: str) -> Node:
             continue
         flush()
         if closing:
-            if any(node.tag == tag for node in stack[1:]):
+            if any(node.tag == tag for node in islice(stack, 1, None)):
                 while stack.pop().tag != tag:
                     pass
             continue
         if tag not in INLINE and stack[-1].tag in ("p", tag) and tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") or stack[-1].tag == "p" and tag not in INLINE:
             stack.pop()
         node = Node(tag, names)
-        stack[-1].children.append(node)
+        stack[min(len(stack), DEEPEST) - 1].children.append(node)
         if tag not in VOID:
             stack.append(node)
     text.append(source[at:])

@@ -21,6 +21,8 @@ DIMENSIONS = 1024
 #: Letters are numbered 1-26 for a-z; all others share the remaining numbers.
 LETTERS = 128
 UNKNOWN = "und"
+#: Numbers in a table of texts, or of dimensions, by trigrams held at a time.
+CELLS = 1 << 25
 
 
 @cache
@@ -63,6 +65,23 @@ def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return trigrams[whole], owner[:-2][whole]
 
 
+def bundle(trigrams: np.ndarray, row: np.ndarray, rows: int, weight: np.ndarray | None = None) -> np.ndarray:
+    """Sum of the trigrams' vectors for every row. Texts of many letters have very many
+    trigrams, so they are taken in portions."""
+    known, place = np.unique(trigrams, return_inverse=True)
+    width = max(1, CELLS // max(rows, DIMENSIONS))
+    order = np.argsort(place, kind="stable") if len(known) > width else slice(None)
+    place, row, weight = place[order], row[order], None if weight is None else weight[order]
+    total = np.zeros((rows, DIMENSIONS), np.float32 if weight is None else float)
+    for start in range(0, len(known), width):
+        some = known[start : start + width]
+        part = slice(None) if len(known) <= width else slice(*np.searchsorted(place, [start, start + width]))
+        cells = row[part] * len(some) + place[part] - start
+        counts = np.bincount(cells, None if weight is None else weight[part], rows * len(some)).reshape(rows, -1)
+        total += counts.astype(total.dtype, copy=False) @ trigram_vectors(some)
+    return total
+
+
 def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum of the texts' mean trigram vectors for each language of a partition."""
     sums: dict[str, np.ndarray] = {}
@@ -70,17 +89,13 @@ def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trigrams, owner = _trigrams(batch.column("text").to_pylist())
         if not len(trigrams):
             continue
-        known, place = np.unique(trigrams, return_inverse=True)
         weight = 1 / np.bincount(owner, minlength=batch.num_rows)[owner]
         langs, lang = np.unique(np.array(batch.column("lang").to_pylist(), object), return_inverse=True)
-        counts = np.bincount(
-            lang[owner] * len(known) + place, weight, minlength=len(langs) * len(known)
-        ).reshape(len(langs), -1)
-        for name, bundle in zip(langs, counts @ trigram_vectors(known), strict=True):
-            sums[name] = sums.get(name, 0) + bundle
-    for name, bundle in sums.items():
+        for name, vector in zip(langs, bundle(trigrams, lang[owner], len(langs), weight), strict=True):
+            sums[name] = sums.get(name, 0) + vector
+    for name, vector in sums.items():
         yield pa.RecordBatch.from_pydict(
-            {"lang": [name] * DIMENSIONS, "dimension": np.arange(DIMENSIONS), "value": bundle}
+            {"lang": [name] * DIMENSIONS, "dimension": np.arange(DIMENSIONS), "value": vector}
         )
 
 
@@ -110,9 +125,7 @@ def identify(texts: list[str | None], prototypes: dict[str, np.ndarray]) -> tupl
     trigrams, owner = _trigrams(texts)
     if not names or not len(trigrams):
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
-    known, place = np.unique(trigrams, return_inverse=True)
-    counts = np.bincount(owner * len(known) + place, minlength=len(texts) * len(known))
-    documents = counts.reshape(len(texts), -1).astype(np.float32) @ trigram_vectors(known)
+    documents = bundle(trigrams, owner, len(texts))
     length = np.linalg.norm(documents, axis=1, keepdims=True)
     documents /= np.where(length > 0, length, 1)
     # what all languages share says nothing about which one it is

@@ -49,6 +49,15 @@ def test_removal_of_documents_and_passages(spark):
     assert cut == {1: "Start here! End.", 2: "clean text", 3: None}
 
 
+def test_columns_named_like_helpers_stay(spark):
+    passage = "one two three four five six seven eight nine ten"
+    names = ["bad", "key", "hit", "pieces", "_key"]
+    docs = spark.createDataFrame([(1, passage, *names), (2, "clean", *names)], ["doc_id", "text", *names])
+    bench = spark.createDataFrame([(0, passage)], "item_id long, text string")
+    assert [tuple(r) for r in d.drop_contaminated(docs, bench).collect()] == [(2, "clean", *names)]
+    assert sorted(map(tuple, d.remove_passages(docs, bench).collect())) == [(1, "", *names), (2, "clean", *names)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     bench = spark.createDataFrame([], "item_id long, text string")

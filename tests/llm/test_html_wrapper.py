@@ -21,6 +21,14 @@ def test_pages_without_an_article_and_broken_ones():
     assert text("<article>" + "<p>w" * 3000) == ["w"] * 3000
 
 
+def test_any_nesting_is_read(spark, tmp_path):
+    deep = "<article>" + "<div>a" * 20_000 + "</div>" * 20_000 + "<p>end</article><footer>no</footer>"
+    pages = [(n, f"http://x.org/{n}", deep.replace("end", f"end {n}")) for n in range(12)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages")
+    found = {r.page_id: r.text.split("\n\n") for r in h.run_html_extraction(spark, str(tmp_path)).collect()}
+    assert len(found) == 12 and all(own[-1] == f"end {n}" for n, own in found.items())
+
+
 def test_match_is_the_largest_ordered_one():
     leaf = lambda tag, text: (tag, 0, [("#", text, [])])
     one = ("", 0, [leaf("h1", 1), leaf("p", 2), leaf("ul", 3), leaf("p", 9)])

@@ -33,3 +33,16 @@ def test_nothing_learned_leaves_every_text_undetermined(spark):
     langs, scores = language_id.identify(["some text", None], prototypes)
     assert langs == ["und", "und"]
     assert np.array_equal(scores, [0, 0])
+
+
+def test_portions_of_trigrams_change_nothing(monkeypatch):
+    """Texts in scripts of many letters have too many trigrams for one table."""
+    random = np.random.default_rng(3)
+    texts = ["".join(map(chr, random.integers(0x4E00, 0x9FA5, 130))) for _ in range(200)]
+    trigrams, owner = language_id._trigrams(texts)
+    weight = 1 / np.bincount(owner)[owner]
+    whole = [language_id.bundle(trigrams, owner, 200), language_id.bundle(trigrams, owner % 3, 3, weight)]
+    monkeypatch.setattr(language_id, "CELLS", 1 << 17)
+    parts = [language_id.bundle(trigrams, owner, 200), language_id.bundle(trigrams, owner % 3, 3, weight)]
+    for one, other in zip(whole, parts):
+        assert np.abs(one).max() > 0 and np.allclose(one, other, atol=1e-3)
