@@ -456,19 +456,6 @@ GROUP BY 1
 ORDER BY 1 ASC NULLS LAST
 """
 
-TOP_ARTISTS_SQL = """
-WITH pieces AS (
-  SELECT trim(UNNEST(string_split(artist, ',')), ' ') AS artist_name
-  FROM recently_played_tracks
-  WHERE artist IS NOT NULL AND artist <> ''
-)
-SELECT artist_name, COUNT(*) AS plays
-FROM pieces
-GROUP BY artist_name
-ORDER BY plays DESC, artist_name
-LIMIT 5
-"""
-
 TOP_TRACKS_SQL = """
 WITH groups AS (
   SELECT track_id, track_name, artist, COUNT(*) AS play_count
