@@ -130,7 +130,9 @@ class Warehouse:
         if name not in PARTITIONS:
             return self.read(name)
         column, value = PARTITIONS[name]
-        values = rows.select(value().alias(column)).distinct()
+        # the planner prunes only for a side that some comparison makes smaller
+        known = F.col(column) >= F.lit("0001-01-01").cast("date")
+        values = rows.select(value().alias(column)).where(known).distinct()
         pruned = self.read_stored(name).join(F.broadcast(values), column, "left_semi")
         return pruned.select(*schemas.TABLES[name].fieldNames())
 

@@ -20,6 +20,10 @@ def test_play_key_lookup_prunes_fact_partitions(spark, data_dir, scratch):
     stored = wh.read_for("fact_recently_played", candidates)
     plan = _plan(insert_if_absent(candidates, stored, ["listener_id", "played_at"]))
     assert "dynamicpruningexpression" in plan
+    # loads stage their candidates first
+    staged = wh.stage("candidates", candidates, "test")
+    plan = _plan(insert_if_absent(staged, wh.read_for("fact_recently_played", staged), ["listener_id", "played_at"]))
+    assert "dynamicpruningexpression" in plan
 
 
 def test_report_scans_read_only_needed_columns(spark, data_dir):
