@@ -146,8 +146,11 @@ def load_items(wh: Warehouse, items: DataFrame, load_id: str) -> DataFrame:
 
 @dataclass
 class LoadResult:
+    """Added plays, rows that broke a rule and, where known, the staged good items."""
+
     plays: DataFrame
     violations: DataFrame
+    items: DataFrame | None = None
 
 
 def stage_items(wh: Warehouse, polls: DataFrame, load_id: str) -> DataFrame:
@@ -183,8 +186,8 @@ def load_star_quarantine(wh: Warehouse, polls: DataFrame) -> LoadResult:
     items = stage_items(wh, polls, load_id)
     key = ["poll_id", "pos", "reason"]
     wh.append("quarantine", insert_if_absent(bad_items(items), wh.read("quarantine"), key), load_id)
-    plays = load_items(wh, items.where(F.size("reasons") == 0), load_id)
-    return LoadResult(plays, wh.read("quarantine"))
+    good = items.where(F.size("reasons") == 0)
+    return LoadResult(load_items(wh, good, load_id), wh.read("quarantine"), good)
 
 
 LANDING = "play_polls"

@@ -50,6 +50,21 @@ def hourly_playback_totals(flat: DataFrame, tz: str = "UTC") -> DataFrame:
     return hourly.orderBy(F.col("hour_of_day").asc_nulls_last())
 
 
+def local_listening_hours(flat: DataFrame, tz: str) -> DataFrame:
+    """Plays and minutes per day and hour on the clocks of ``tz``.
+
+    The hour that clocks go through twice in autumn is one row. Rows without a time are
+    left out; minutes are null where no play has a duration.
+    """
+    local = wall_clock(F.col("played_at"), tz)
+    hours = flat.where(F.col("played_at").isNotNull()).groupBy(
+        utc_date(local).alias("listen_date"), utc_hour(local).alias("hour_of_day")
+    )
+    return hours.agg(
+        F.count(F.lit(1)).alias("play_count"), _minutes(F.sum("duration_s"), 60).alias("total_mins")
+    )
+
+
 def top_artists(flat: DataFrame, k: int = TOP_K) -> DataFrame:
     """Most played names from comma-joined credits, ties by name."""
     names = split_artists_report(flat)
@@ -341,6 +356,10 @@ def run_hourly_playback_totals(spark: SparkSession, root: str) -> DataFrame:
     return hourly_playback_totals(scan_legacy_table(spark, root))
 
 
+def run_local_listening_hours(spark: SparkSession, root: str, tz: str = "America/New_York") -> DataFrame:
+    return local_listening_hours(scan_legacy_table(spark, root), tz)
+
+
 def run_top_artists(spark: SparkSession, root: str) -> DataFrame:
     return top_artists(scan_legacy_table(spark, root))
 
@@ -448,6 +467,16 @@ GROUP BY 1
 ORDER BY 1 DESC NULLS FIRST
 """
 
+LOCAL_LISTENING_HOURS_SQL = """
+SELECT CAST(timezone('America/New_York', played_at) AS DATE) AS listen_date,
+       CAST(EXTRACT(HOUR FROM timezone('America/New_York', played_at)) AS INTEGER) AS hour_of_day,
+       COUNT(*) AS play_count,
+       CAST((SUM(duration_s) * 100 + 30) // 60 AS DOUBLE) / 100 AS total_mins
+FROM recently_played_tracks
+WHERE played_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
 HOURLY_PLAYBACK_TOTALS_SQL = """
 SELECT CAST(EXTRACT(HOUR FROM timezone('UTC', played_at)) AS INTEGER) AS hour_of_day,
        COUNT(*) AS play_count

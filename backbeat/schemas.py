@@ -6,6 +6,7 @@ these schemas, so a malformed file fails loudly instead of drifting.
 
 from pyspark.sql.types import (
     ArrayType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -110,6 +111,36 @@ QUARANTINE = StructType(
 # How far a landing was read: one row per incremental load.
 LANDING_MARKS = StructType([StructField("source", StringType()), StructField("read_to", TimestampType())])
 
+# Versions of each track's attributes; the newest has no end.
+TRACK_HISTORY = StructType(
+    [
+        StructField("track_id", StringType()),
+        StructField("track_name", StringType()),
+        StructField("album_name", StringType()),
+        StructField("duration_ms", IntegerType()),
+        StructField("valid_from", TimestampType()),
+        StructField("valid_to", TimestampType()),
+    ]
+)
+
+# Rows of the flat table that a rebuild of the star sets aside, one per reason.
+FLAT_QUARANTINE = StructType([StructField("id", LongType()), StructField("reason", StringType())])
+
+# The dashboard's figures. Of each month, the rows of the latest version count.
+LISTENING_SUMMARY = StructType(
+    [
+        StructField("month", DateType()),
+        StructField("panel", StringType()),
+        StructField("item", StringType()),
+        StructField("plays", LongType()),
+        StructField("listened_ms", LongType()),
+        StructField("version", LongType()),
+    ]
+)
+
+# Loads of other tables that the summary already covers.
+SUMMARY_MARKS = StructType([StructField("table_name", StringType()), StructField("covered", StringType())])
+
 TABLES = {
     "play_polls": PLAY_POLLS,
     "tag_responses": TAG_RESPONSES,
@@ -122,6 +153,10 @@ TABLES = {
     "fact_recently_played": FACT_RECENTLY_PLAYED,
     "quarantine": QUARANTINE,
     "landing_marks": LANDING_MARKS,
+    "track_history": TRACK_HISTORY,
+    "flat_quarantine": FLAT_QUARANTINE,
+    "listening_summary": LISTENING_SUMMARY,
+    "summary_marks": SUMMARY_MARKS,
 }
 
 STAR_TABLES = (

@@ -43,7 +43,12 @@ LOAD_COLUMN = "load_id"
 # Surrogate id column of tables whose new rows get increasing ids. Every
 # published load folder records its largest id in a hidden marker file, so
 # the next id is found by listing load folders, not by scanning the table.
-ID_COLUMNS = {"fact_recently_played": "play_id", "dim_genres": "genre_id", "recently_played_tracks": "id"}
+ID_COLUMNS = {
+    "fact_recently_played": "play_id",
+    "dim_genres": "genre_id",
+    "recently_played_tracks": "id",
+    "listening_summary": "version",
+}
 
 # Tables stored in folders per value of a derived column. Tables of plays are
 # split by the UTC month of the play, so a load's key lookup reads only the
@@ -52,7 +57,7 @@ ID_COLUMNS = {"fact_recently_played": "play_id", "dim_genres": "genre_id", "rece
 PARTITIONS: dict[str, tuple[str, Callable[[], Column]]] = {
     name: ("play_month", lambda: utc_month(F.col("played_at")))
     for name in ("fact_recently_played", "recently_played_tracks")
-}
+} | {"listening_summary": ("summary_month", lambda: F.col("month"))}
 
 
 class Warehouse:
@@ -116,6 +121,11 @@ class Warehouse:
             (loads if entry.startswith(f"{LOAD_COLUMN}=") else loose).append(f"{self.path(name)}/{entry}")
         return loads, loose
 
+    def loads(self, name: str) -> list[str | None]:
+        """Ids of the loads that the table holds, with None for files of other tools."""
+        loads, loose = self._parts(name)
+        return [path.rsplit("=", 1)[1] for path in loads] + [None] * bool(loose)
+
     def read(self, name: str) -> DataFrame:
         """The stored table, or an empty frame of its schema if never written."""
         return self.read_stored(name).select(*schemas.TABLES[name].fieldNames())
@@ -130,10 +140,14 @@ class Warehouse:
         if name not in PARTITIONS:
             return self.read(name)
         column, value = PARTITIONS[name]
+        return self.read_parts(name, rows.select(value().alias(column)))
+
+    def read_parts(self, name: str, values: DataFrame) -> DataFrame:
+        """The stored rows whose partition value is in the only column of ``values``."""
+        column = PARTITIONS[name][0]
         # the planner prunes only for a side that some comparison makes smaller
         known = F.col(column) >= F.lit("0001-01-01").cast("date")
-        values = rows.select(value().alias(column)).where(known).distinct()
-        pruned = self.read_stored(name).join(F.broadcast(values), column, "left_semi")
+        pruned = self.read_stored(name).join(F.broadcast(values.toDF(column).where(known).distinct()), column, "left_semi")
         return pruned.select(*schemas.TABLES[name].fieldNames())
 
     def _writer(self, name: str, rows: DataFrame):
