@@ -76,7 +76,6 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.on_write = on_write
-        self._finish_swaps()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -98,13 +97,19 @@ class Warehouse:
             fields.append(StructField(PARTITIONS[name][0], DateType()))
         return StructType(fields)
 
+    def _content(self, name: str) -> str:
+        """Folder of the table's rows. In the middle of a swap, those before it."""
+        old = f"{self.root}/_replacing/{name}"
+        return old if not self.exists(name) and path_exists(self.spark, old) else self.path(name)
+
     def read_stored(self, name: str) -> DataFrame:
         """The table with its partition column, if it has one."""
-        loads, loose = self._parts(name)
-        reader = self.spark.read.option("basePath", self.path(name))
+        folder = self._content(name)
+        loads, loose = self._parts(folder)
+        reader = self.spark.read.option("basePath", folder)
         stored = None
         if loads:
-            stored = reader.schema(self._stored_schema(name)).parquet(f"{self.path(name)}/{LOAD_COLUMN}=*")
+            stored = reader.schema(self._stored_schema(name)).parquet(f"{folder}/{LOAD_COLUMN}=*")
         if loose:
             rows = reader.schema(schemas.TABLES[name]).parquet(*loose).select(*schemas.TABLES[name].fieldNames())
             rows = rows.withColumn(LOAD_COLUMN, F.lit(None).cast("string"))
@@ -114,16 +119,16 @@ class Warehouse:
             stored = rows if stored is None else stored.unionByName(rows)
         return self.spark.createDataFrame([], self._stored_schema(name)) if stored is None else stored
 
-    def _parts(self, name: str) -> tuple[list[str], list[str]]:
-        """Paths of the table's load folders, and of whatever else it holds."""
+    def _parts(self, folder: str) -> tuple[list[str], list[str]]:
+        """Paths of the load folders in a table's folder, and of whatever else it holds."""
         loads, loose = [], []
-        for entry in list_names(self.spark, self.path(name)):
-            (loads if entry.startswith(f"{LOAD_COLUMN}=") else loose).append(f"{self.path(name)}/{entry}")
+        for entry in list_names(self.spark, folder):
+            (loads if entry.startswith(f"{LOAD_COLUMN}=") else loose).append(f"{folder}/{entry}")
         return loads, loose
 
     def loads(self, name: str) -> list[str | None]:
         """Ids of the loads that the table holds, with None for files of other tools."""
-        loads, loose = self._parts(name)
+        loads, loose = self._parts(self._content(name))
         return [path.rsplit("=", 1)[1] for path in loads] + [None] * bool(loose)
 
     def read(self, name: str) -> DataFrame:
@@ -159,6 +164,7 @@ class Warehouse:
 
     def create_missing(self, names: Iterable[str] = schemas.STAR_TABLES) -> None:
         """Create empty tables for names not stored yet (CREATE TABLE IF NOT EXISTS)."""
+        self._finish_swaps()
         for name in names:
             if not self.exists(name):
                 make_dirs(self.spark, self.path(name))
@@ -184,6 +190,8 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame, load_id: str) -> DataFrame:
         """Append rows to a table atomically. Returns the appended rows."""
+        if not self.exists(name):
+            self._finish_swaps()
         target = self._publish(name, rows, load_id, self.path(name))
         if self.on_write is not None:
             self.on_write(name)
@@ -196,7 +204,7 @@ class Warehouse:
         The new content is written to a side folder first and swapped in by
         renames, so readers never see a half-written table. The content before
         stays under ``_replaced``. A swap that broke off is undone or finished
-        when the warehouse is next opened.
+        by the next job that writes; until then readers get the content before.
         """
         token = uuid.uuid4().hex
         side = f"{self.root}/_replace/{token}/{name}"
@@ -230,7 +238,7 @@ class Warehouse:
         tools) is scanned, and only its id column.
         """
         column = ID_COLUMNS[name]
-        loads, unmarked = self._parts(name)
+        loads, unmarked = self._parts(self._content(name))
         best = 0
         for folder in loads:
             marker = read_text(self.spark, f"{folder}/_max_{column}")
@@ -243,8 +251,9 @@ class Warehouse:
             best = max(best, int(reader.parquet(*unmarked).agg(F.max(column)).first()[0] or 0))
         return best
 
-    @staticmethod
-    def new_load_id() -> str:
+    def new_load_id(self) -> str:
+        """An id for a job that is about to write. Broken-off swaps are settled first."""
+        self._finish_swaps()
         return uuid.uuid4().hex
 
     @classmethod

@@ -48,12 +48,32 @@ def test_failed_swap_keeps_the_table(spark, scratch, monkeypatch, failing):
     assert wh.read("dim_artists").count() == 1
 
 
-def test_crash_within_a_swap_is_undone_on_opening(spark, scratch):
+def test_readers_leave_a_running_swap_alone(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    old = spark.createDataFrame([("x", "Old")], "artist_id string, artist_name string")
+    wh.append("dim_artists", old, "first")
+    move, seen = warehouse.rename_path, []
+
+    def watched(session, source, target):
+        done = move(session, source, target)
+        if "_staging" not in source:
+            seen.append(Warehouse(spark, scratch).read("dim_artists").count())
+        return done
+
+    monkeypatch.setattr(warehouse, "rename_path", watched)
+    wh.replace("dim_artists", old.union(old))
+    assert seen == [1, 2, 2]
+
+
+def test_crash_within_a_swap_is_undone_by_the_next_job(spark, scratch):
     wh = Warehouse(spark, scratch)
     old = spark.createDataFrame([("x", "Old")], "artist_id string, artist_name string")
     wh.append("dim_artists", old, "first")
     assert warehouse.rename_path(spark, wh.path("dim_artists"), f"{scratch}/_replacing/dim_artists")
     assert Warehouse(spark, scratch).read("dim_artists").count() == 1
+    assert not wh.exists("dim_artists")
+    wh.new_load_id()
+    assert wh.exists("dim_artists") and wh.read("dim_artists").count() == 1
     wh.replace("dim_artists", old.union(old))
     assert Warehouse(spark, scratch).read("dim_artists").count() == 2
 
