@@ -1,9 +1,11 @@
 """Near duplicates: links between texts whose word shingles are similar enough.
 
-The join is exact and follows the PartEnum scheme. Sets of similar size form a
-band. Similar sets of a band differ in at most k shingles, so when the domain of
-shingles is cut into k + 1 parts, two such sets agree on all of at least one part.
-Each part's content is a signature, and only sets that share one are compared.
+Only sets that share a signature are compared. Small sets follow the PartEnum scheme:
+sets of similar size form a band. Similar sets of a band differ in at most k shingles,
+so when the domain of shingles is cut into k + 1 parts, two such sets agree on all of at
+least one part, whose content is a signature. There k grows with the size, so large sets
+get MinHash signatures instead, a fixed number however long the text is: as many as
+leave two linked sets without a common one with a chance below :data:`MISSED`.
 
 Equal sets are one class from the start. A large group of near duplicates would
 still give a candidate for every two of its classes. So each class is first compared
@@ -19,7 +21,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +34,17 @@ BAND = 1.5
 #: agree only on parts that are empty in both. They get signatures by three
 #: independent partitions, which leaves a chance below one in a million.
 FEW_DIFFERENCES = 12
+#: The last band whose sets are cut into parts, up to 194 shingles. Beyond it there would
+#: be more parts than MinHash signatures.
+LAST_BAND = 13
+#: Chance that two sets that are just similar enough share no MinHash signature.
+MISSED = 1e-9
+#: Least hashes that make up one MinHash signature.
+HASHES = 4
 #: Comparisons of one class handled by one task.
 COMPARED_TOGETHER = 2000
-#: Classes, or places of classes in comparisons, that are broadcast to their texts and
-#: sets (about 100 MB); more are joined by shuffle.
+#: Places of classes in comparisons that are broadcast to their texts (about 100 MB);
+#: more are joined by shuffle.
 MAX_BROADCAST_CLASSES = 2_000_000
 
 
@@ -51,6 +59,10 @@ class Similarity:
         """Shingles in which two linked sets of at most ``size`` can differ."""
         return 2 * size * (100 - self.percent) // (100 + self.percent)
 
+    def minhash_signatures(self) -> int:
+        """How many MinHash signatures keep the chance of a lost link below MISSED."""
+        return math.ceil(math.log(MISSED) / math.log1p(-((self.percent / 100) ** HASHES)))
+
 
 def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's distinct shingles, and how many come before each
@@ -88,6 +100,20 @@ def _classes(shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return _sums(shingles, np.repeat(np.arange(len(sizes)), sizes), len(sizes)).view(np.int64)
 
 
+def _minhashes(shingles: np.ndarray, firsts: np.ndarray, sets: np.ndarray, count: int) -> Iterator[np.ndarray]:
+    """``count`` signatures of each of the sets, none of which is empty: the least
+    shingles in HASHES random orders, hashed together."""
+    sizes = np.diff(firsts)[sets]
+    before = np.cumsum(sizes) - sizes
+    values = shingles[np.arange(sizes.sum()) + np.repeat(firsts[:-1][sets] - before, sizes)]
+    factors = np.random.default_rng(11).integers(0, 1 << 63, (count, HASHES), dtype=np.uint64)
+    for number, orders in enumerate(factors * np.uint64(2) + np.uint64(1)):
+        content = np.full(len(sets), number + 1, np.uint64)
+        for factor in orders:
+            content = mixed(content + np.minimum.reduceat(values * factor, before))
+        yield content
+
+
 def signatures(
     shingles: np.ndarray, firsts: np.ndarray, similarity: Similarity
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +125,7 @@ def signatures(
         own = band + up
         smallest = np.floor(BAND ** (own - 1.0)) + 1
         member = (sizes > 0) & ((up == 0) | (sizes * 100 >= similarity.percent * smallest))
-        for number in np.unique(own[member]):
+        for number in np.unique(own[member & (own <= LAST_BAND)]):
             sets = np.flatnonzero(member & (own == number))
             parts = similarity.most_differences(int(BAND**number)) + 1
             if parts == 1:
@@ -115,6 +141,12 @@ def signatures(
                 salt = (filled % parts + (int(number) * 3 + seed) * (1 << 40)).astype(np.uint64)
                 keys.append(mixed(content + mixed(salt)))
                 owners.append(sets[filled // parts])
+    # also those that can match a set beyond the last band
+    large = np.flatnonzero(sizes * 100 >= similarity.percent * BAND**LAST_BAND)
+    if len(large):
+        for content in _minhashes(shingles, firsts, large, similarity.minhash_signatures()):
+            keys.append(content)
+            owners.append(large)
     if not keys:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     return np.concatenate(keys).view(np.int64), np.concatenate(owners)
@@ -137,14 +169,20 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"key": keys[~heads], "class": classes[~heads], "pivot": pivots[~heads]})
 
 
-def _streamed(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np.ndarray, int, np.ndarray]]]:
+def _streamed(
+    batches: Iterator[pa.RecordBatch], words: int
+) -> Iterator[list[tuple[int, np.ndarray, int, np.ndarray]]]:
     """Per batch the pairs (a, set of a, b, set of b) of rows sorted so that a
     class ``a`` comes before its partners; the sets are sorted."""
     a, own = None, None
-    for batch in batches:
+    for batch in chunks(batches, "text"):
+        shingles, firsts = shingle_sets(batch.column("text"), words)
+        right = _classes(shingles, firsts) == batch.column("class").to_numpy()
         found = []
-        for first, second, data in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "shingles")), strict=True):
-            items = np.frombuffer(data, np.uint64)
+        for n, (first, second) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("a", "b")), strict=True)):
+            items = shingles[firsts[n] : firsts[n + 1]]
+            if not right[n]:
+                continue  # another text can have the same doc_id
             if second is None:
                 a, own = first, items
             elif a == first:
@@ -157,9 +195,10 @@ def _inside(items: np.ndarray, others: np.ndarray) -> np.ndarray:
     return others[np.minimum(np.searchsorted(others, items), len(others) - 1)] == items
 
 
-def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """The pairs that are similar enough."""
-    for pairs in _streamed(batches):
+    percent = similarity.percent
+    for pairs in _streamed(batches, similarity.words):
         links = []
         for a, own, b, items in pairs:
             common = int(_inside(items, own).sum())
@@ -170,7 +209,7 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         )
 
 
-def _differences(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _differences(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """Compare each class ``b`` with its hub ``a``; see :data:`DIFFERENCES`.
 
     Let c be (100 - percent) / (100 + percent), so that linked sets x and y differ
@@ -180,8 +219,9 @@ def _differences(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
     and at least one. With differences in one order, additions first since they are
     rare, some shared one lies in the prefixes that these bounds leave.
     """
+    percent = similarity.percent
     c = (100 - percent) / (100 + percent)
-    for pairs in _streamed(batches):
+    for pairs in _streamed(batches, similarity.words):
         rows = []
         for a, hub, b, items in pairs:
             added, gone = items[~_inside(items, hub)], hub[~_inside(hub, items)]
@@ -221,9 +261,10 @@ _DIFFERENCES = pa.schema(
 )
 
 
-def _together(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Sets of the pairs (``a``, ``b``), each ``a`` before its partners. A class with
-    many partners is dealt over several tasks."""
+def _together(pairs: DataFrame, texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Texts of the pairs (``a``, ``b``), each ``a`` before its partners. A class with
+    many partners is dealt over several tasks. ``chosen`` has a ``doc_id`` for each class.
+    Texts are sent, as they take less room than the hashes of their shingles."""
     tasks = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / COMPARED_TOGETHER).cast("int").alias("tasks"))
     leaders = tasks.select(
         F.col("a").alias("class"), "a", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.lit(None).cast("long").alias("b")
@@ -231,20 +272,21 @@ def _together(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     partners = pairs.join(tasks, "a").select(
         F.col("b").alias("class"), "a", F.pmod(F.hash("b"), F.col("tasks")).alias("task"), "b"
     )
-    wanted = leaders.unionByName(partners).checkpoint()
+    wanted = leaders.unionByName(partners).join(chosen, "class").checkpoint()
     if wanted.count() <= MAX_BROADCAST_CLASSES:
         wanted = F.broadcast(wanted)
     return (
-        sets.join(wanted, "class")
+        texts.join(wanted, "doc_id")
         .repartition("a", "task")
         .sortWithinPartitions("a", "task", F.asc_nulls_first("b"))
-        .select("a", "b", "shingles")
+        .select("a", "b", "class", "text")
     )
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, chosen: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that are similar enough."""
-    return _together(pairs, sets).mapInArrow(lambda batches: _compare(batches, percent), "a long, b long")
+    rows = _together(pairs, texts, chosen)
+    return rows.mapInArrow(lambda batches: _compare(batches, similarity), "a long, b long")
 
 
 def _hubs(member: DataFrame) -> DataFrame:
@@ -312,14 +354,6 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
             chosen = np.isin(owners, one)
             yield pa.RecordBatch.from_pydict({"key": keys[chosen], "class": own[owners[chosen]]})
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
-            shingles, firsts = shingle_sets(batch.column("text"), words)
-            sets = [shingles[a:b].tobytes() for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
-            found = pa.RecordBatch.from_pydict({"class": _classes(shingles, firsts), "shingles": pa.array(sets, pa.binary())})
-            # another text can have the same doc_id
-            yield found.filter(pc.equal(found.column("class"), batch.column("class")))
-
     texts = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     classed = texts.mapInArrow(classes, f"doc_id {kind}, n_shingles long, class long").checkpoint()
@@ -335,17 +369,12 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         classed.where("doc_id is not null").join(involved, "class", "left_semi")
         .groupBy("class").agg(F.min("doc_id").alias("doc_id")).checkpoint()
     )
-    picked = F.broadcast(chosen) if chosen.count() <= MAX_BROADCAST_CLASSES else chosen
-    sets = (
-        texts.join(picked, "doc_id").select("class", "text")
-        .mapInArrow(contents, "class long, shingles binary").checkpoint()
-    )
     member = runs.select("key", "class").unionByName(
         runs.select("key", F.col("pivot").alias("class")).distinct()
     ).checkpoint()
     hubs = _hubs(member).checkpoint()
-    compared = _together(hubs.where("a != b"), sets).mapInArrow(
-        lambda batches: _differences(batches, similarity.percent), DIFFERENCES
+    compared = _together(hubs.where("a != b"), texts, chosen).mapInArrow(
+        lambda batches: _differences(batches, similarity), DIFFERENCES
     ).checkpoint()
     links = compared.where("linked").select("a", "b")
     parts = connected_components(links)
@@ -368,7 +397,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b"))
         .select("a", "b").checkpoint()
     )
-    links = links.unionByName(_links(rest, sets, similarity.percent))
+    links = links.unionByName(_links(rest, texts, chosen, similarity))
     parts = connected_components(links)
     whole = classed.join(parts.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "class"))

@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+
 from backbeat.llm import jaccard_join as j
 from tests.llm.helpers import components, lower_ascii
 
@@ -53,3 +55,17 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
         ["(3, 3, 2)", "(3, 3, 2)", "(2, 3, 2)", "(None, 3, 2)", "(None, 0, None)"]
     )
     assert j.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_long_texts_have_few_signatures_and_similar_ones_share_one():
+    rng = np.random.default_rng(4)
+    for similarity in (j.Similarity(4, 85), j.Similarity(5, 80)):
+        for size in (165, 194, 230, 1000, 20_000):
+            # two sets that are just similar enough
+            apart = similarity.most_differences(size)
+            shingles = rng.integers(0, 1 << 63, size + apart // 2, dtype=np.uint64)
+            sets = [np.sort(shingles[:size]), np.sort(shingles[apart // 2 :])]
+            keys, owners = j.signatures(np.concatenate(sets), np.array([0, size, 2 * size]), similarity)
+            assert set(keys[owners == 0]) & set(keys[owners == 1])
+            if size > 250:
+                assert len(keys) <= 2 * 40
