@@ -192,27 +192,34 @@ def hourly_counts(spark: SparkSession, out: str) -> DataFrame:
 # --- Continuously maintained top tracks ------------------------------------------
 
 
+# Plays of one listener within so long share one entry of state.
+STATE_SPAN_MICROS = 366 * 24 * 3600 * 1_000_000
+
+
 def _track_deltas():
-    """Per play key: keep the smallest track id seen; emit -1 for the old track
-    and +1 for the new one whenever it changes. Built as a closure so it is
-    shipped to the Python workers by value."""
+    """Per listener and span of time: keep the smallest track id seen for each play;
+    emit the changes in plays per track. Built as a closure so it is shipped to the
+    Python workers by value."""
 
     def update(key, batches, state):
+        import json
+        from collections import Counter
+
         import pandas as pd
 
-        old = state.get[0] if state.exists else None
-        new = old
+        tracks = json.loads(state.get[0]) if state.exists else {}
+        change = Counter()
         for pdf in batches:
-            tracks = pdf["track_id"].dropna()
-            if len(tracks):
-                smallest = tracks.min()
-                new = smallest if new is None else min(new, smallest)
-        rows = []
-        if new is not None and new != old:
-            if old is not None:
-                rows.append((old, -1))
-            rows.append((new, 1))
-            state.update((new,))
+            for at, track in zip(pdf["at"].astype(str), pdf["track_id"], strict=True):
+                old = tracks.get(at)
+                if old is None or track < old:
+                    change[track] += 1
+                    if old is not None:
+                        change[old] -= 1
+                    tracks[at] = track
+        if change:
+            state.update((json.dumps(tracks),))
+        rows = [(track, n) for track, n in change.items() if n]
         yield pd.DataFrame(rows, columns=["track_id", "delta"]).astype({"track_id": object, "delta": "int64"})
 
     return update
@@ -237,12 +244,14 @@ def stream_top_tracks(
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     plays = stream_item_plays(read_poll_stream(spark, landing, max_files_per_trigger))
-    deltas = plays.select("listener_id", "played_at", "track_id").groupBy(
-        "listener_id", "played_at"
-    ).applyInPandasWithState(
+    at = F.unix_micros("played_at")
+    keyed = plays.where(F.col("track_id").isNotNull()).select(
+        "listener_id", F.floor(at / STATE_SPAN_MICROS).alias("span"), at.alias("at"), "track_id"
+    )
+    deltas = keyed.groupBy("listener_id", "span").applyInPandasWithState(
         _track_deltas(),
         "track_id string, delta long",
-        "track_id string",
+        "tracks string",
         "append",
         GroupStateTimeout.NoTimeout,
     )
