@@ -5,10 +5,10 @@ text repeated in two lines is cut alike wherever it stands. Passages are compare
 in normalised form: equal ones by hash, similar ones by blocks of their words. Two
 passages become candidates when they begin or end with the same words for half of
 their length (a third in long ones), so a change that leaves one end alone is never
-missed, whatever the length. A 112-bit SimHash of the words brings similar ones together
-where many share a block, and tells apart those that share nothing else. Candidates
-are linked when their edit similarity is high enough. One occurrence of each connected
-group stays. Equal lines count however short they are, similar ones from a least number
+missed, whatever the length. Candidates are linked when their edit similarity is high
+enough. Where many share a block, a 112-bit SimHash of the words brings similar ones
+together, which are compared first; then all that are not yet connected are compared
+with each other. One occurrence of each connected group stays. Equal lines count however short they are, similar ones from a least number
 of letters on.
 
 Texts are split and hashed in Arrow batches; grouping, joins and the comparison of
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -54,13 +54,17 @@ COMPARED = (*BLOCKS, "one", "two")
 #: Words from which on a block is a third of the passage. Several changes in a long one
 #: are then more likely to leave a block alone.
 LONG_WORDS = 24
-#: Passages that share half of their words differ in about 37 of the 112 bits. Those that
-#: are similar enough to be linked hardly ever differ in so many.
+#: Passages that share half of their words differ in about 37 of the 112 bits. In large
+#: buckets those that differ in fewer are compared first.
 MOST_BITS = 34
-#: Neighbours in a bucket that a passage is compared with, besides the bucket's first.
+#: Neighbours in a bucket that a passage is compared with first, besides the bucket's first.
 NEIGHBOURS = 3
-#: Rows about repeated passages broadcast at most; more are joined by shuffle.
+#: Passages of a large bucket that one task compares with all others of it.
+PASSAGES_PER_TASK = 1_000
+#: Places of passages broadcast at most; more are joined to their texts by shuffle.
 MAX_BROADCAST_PASSAGES = 1_000_000
+#: The same for tables that are joined to hashes alone, which are cheap to shuffle.
+MAX_BROADCAST_ROWS = 300_000
 
 #: Letters and digits in lower case, and everything beyond ASCII.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -280,7 +284,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sized(table: DataFrame) -> DataFrame:
     """The checkpointed table, marked for broadcast when it has few enough rows."""
     table = table.checkpoint()
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_PASSAGES else table
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
 def _written(table: DataFrame) -> DataFrame:
@@ -303,26 +307,33 @@ def _with_places(docs: DataFrame, places: DataFrame, column: str, how: str) -> D
 def similar_passages(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between distinct passages that are nearly the same.
 
-    ``distinct`` has ``passage`` and its first ``place``. In a bucket of equal blocks each
-    passage is compared with the bucket's first and with those right before it in order
-    of SimHash, so a large bucket gives a few candidates for each of its passages, not
-    all pairs. Up to five passages are all compared with each other.
+    ``distinct`` has ``passage`` and its first ``place``. All passages of a bucket of
+    equal blocks are compared with each other, but those of a large one in two steps: each
+    first with the bucket's first and with those right before it in order of SimHash, then
+    with all that this has not connected to it. So many copies with small changes take a
+    few comparisons each, and no similar pair stays apart. Of connected passages, each has
+    a link to the smallest.
     """
     keys = F.filter(F.array(*BLOCKS), lambda key: key != 0)
     hashed = ", ".join(f"{name} long" for name in ("passage", *COMPARED))
     compared = docs.select("text").mapInArrow(_comparable, hashed).groupBy("passage")
     compared = compared.agg(*(F.min(name).alias(name) for name in COMPARED))
-    keyed = compared.select("passage", "one", "two", F.explode(keys).alias("key"))
-    bucket = Window.partitionBy("key").orderBy("one", "two", "passage")
+    keyed = compared.select("passage", "one", "two", F.explode(F.array_distinct(keys)).alias("key"))
+    bucket = Window.partitionBy("key")
+    ordered = bucket.orderBy("one", "two", "passage")
     other = F.struct("one", "two", "passage")
-    others = [F.first(other).over(bucket), *(F.lag(other, n).over(bucket) for n in range(1, NEIGHBOURS + 1))]
-    near = keyed.select("passage", "one", "two", F.array(*others).alias("others"))
-    near = near.select("passage", "one", "two", F.explode("others").alias("other"))
-    a, b = F.col("passage"), F.col("other.passage")
-    apart = sum(F.bit_count(F.col(half).bitwiseXOR(F.col(f"other.{half}"))) for half in ("one", "two"))
-    pairs = near.where((a != b) & (apart <= MOST_BITS)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    pairs = _written(pairs.distinct())
-    wanted = _sized(pairs.select(F.col("a").alias("passage")).union(pairs.select("b")).distinct())
+    others = [F.first(other).over(ordered), *(F.lag(other, n).over(ordered) for n in range(1, NEIGHBOURS + 1))]
+    size = F.count(F.lit(1)).over(bucket).alias("size")
+    shared = keyed.select("key", "passage", "one", "two", size, F.array(*others).alias("others")).where("size > 1")
+    large = F.col("size") > NEIGHBOURS + 2
+
+    def first_compared(other: Column) -> Column:
+        apart = sum(F.bit_count(F.col(half).bitwiseXOR(other[half])) for half in ("one", "two"))
+        return (other["passage"] != F.col("passage")) & (~large | (apart <= MOST_BITS))
+
+    near = F.transform(F.filter("others", first_compared), lambda other: other["passage"])
+    shared = _written(shared.select("key", "passage", "size", near.alias("others")))
+    wanted = _sized(shared.select("passage").distinct())
     places = distinct.join(wanted, "passage").select("place.doc_id", "place.at")
     texts = (
         _with_places(docs.select("doc_id", "text"), places, "places", "inner").select("text", "places")
@@ -332,13 +343,30 @@ def similar_passages(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     allowed = f"cast(floor({1 - LEAST_SIMILARITY:.3f} * greatest(length(first), length(second))) as int)"
     # a part of a line that repeats only up to a point goes on with words of its own
     ends = " and ".join(f"{side}(first, {END_LETTERS}) = {side}(second, {END_LETTERS})" for side in ("left", "right"))
-    return (
-        pairs.join(texts.toDF("a", "first", "first_whole"), "a").join(texts.toDF("b", "second", "second_whole"), "b")
-        .where(F.expr(f"(first_whole and second_whole) or ({ends})"))
-        .where(F.expr(f"abs(length(first) - length(second)) <= {allowed}"))
-        .where(F.expr(f"levenshtein(first, second, {allowed}) >= 0"))
-        .select("a", "b")
+    similar = F.expr(
+        f"((first_whole and second_whole) or ({ends})) and abs(length(first) - length(second)) <= {allowed}"
+        f" and levenshtein(first, second, {allowed}) >= 0"
+    )
+    a, b = F.col("passage"), F.col("other")
+    pairs = shared.select("passage", F.explode("others").alias("other"))
+    pairs = pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+    links = pairs.join(texts.toDF("a", "first", "first_whole"), "a").join(texts.toDF("b", "second", "second_whole"), "b")
+    connected = connected_components(links.where(similar).select("a", "b"))
+
+    tasks = F.ceil(F.col("size") / PASSAGES_PER_TASK).cast("int")
+    rest = (
+        shared.where(large).join(texts, "passage").join(connected.withColumnRenamed("node", "passage"), "passage", "left")
+        .select("key", tasks.alias("tasks"), "passage", F.coalesce("component", "passage").alias("part"), "normal", "whole")
+    )
+    one = rest.select("key", F.pmod("passage", "tasks").cast("int").alias("task"), *rest.columns[2:])
+    every = rest.select("key", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), *rest.columns[2:])
+    more = (
+        one.toDF("key", "task", "a", "a_part", "first", "first_whole")
+        .join(every.toDF("key", "task", "b", "b_part", "second", "second_whole"), ["key", "task"])
+        .where((F.col("a") < F.col("b")) & (F.col("a_part") != F.col("b_part")) & similar)
+        .select(F.col("a_part").alias("a"), F.col("b_part").alias("b"))
     )
+    return connected.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(more.distinct())
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:

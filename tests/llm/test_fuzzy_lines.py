@@ -168,6 +168,24 @@ def test_lines_that_differ_in_one_word_are_found_at_any_length(spark, change):
     assert all(got[2 * i + 1] == rows[2 * i + 1][1] for i in range(400) if i not in similar)
 
 
+@pytest.mark.parametrize("together", [7, 1_000])
+def test_all_similar_lines_go_where_many_begin_alike(spark, monkeypatch, together):
+    monkeypatch.setattr(f, "PASSAGES_PER_TASK", together)
+    # Misspelt on purpose: the last letter of every word after the common beginning.
+    rows, beginning = [], words(30_000, 10)
+    for i in range(60):
+        own = [word + "abc" for word in words(31_000 + i, 10)]
+        rows.append((2 * i, " ".join([*beginning, *own]), 0, "x"))
+        rows.append((2 * i + 1, " ".join([*beginning, *(word[:-1] + "z" for word in own)]), 0, "x"))
+    got = {r[0]: r[1] for r in result(spark, rows)}
+    for i in range(60):
+        assert edit_similarity(rows[2 * i][1], rows[2 * i + 1][1]) >= 0.8
+        assert got[2 * i + 1] == ""
+    lines = [row[1] for row in rows]
+    alone = [i for i in range(0, 120, 2) if all(edit_similarity(lines[i], lines[j]) < 0.8 for j in range(i))]
+    assert len(alone) > 30 and all(got[i] == lines[i] for i in alone)
+
+
 def edit_similarity(one, other):
     """By the table of all prefixes."""
     last = np.arange(len(other) + 1)
