@@ -2,7 +2,10 @@
 
 import uuid
 
+import pytest
+
 from backbeat import schemas
+from backbeat.operators import predict
 from backbeat.operators.predict import holdout_accuracy
 from backbeat.plans.analytics import run_predict_artist_genre
 from backbeat.sources import jdbc
@@ -50,3 +53,24 @@ def test_json_payloads_read_like_parquet(spark, data_dir, scratch):
     back = scan_play_payloads(spark, f"{scratch}/json", fmt="json")
     assert back.schema == schemas.PLAY_POLLS or back.columns == schemas.PLAY_POLLS.fieldNames()
     assert sorted(map(str, back.collect())) == sorted(map(str, polls.collect()))
+
+
+def test_profiles_add_up_over_blocks_of_artists_and_listeners(spark, monkeypatch):
+    for limit in ("ARTISTS_PER_BLOCK", "OTHERS_PER_BLOCK", "LINKS_AT_ONCE"):
+        monkeypatch.setattr(predict, limit, 2)
+    plays = [("a", "l1", 3.0), ("a", "l2", 1.0), ("a", "l3", 4.0), ("b", "l2", 5.0), ("c", "l3", 2.0), ("c", "l4", 9.0)]
+    plays += [("d", "l4", 1.0), (None, "l1", 7.0), ("e", "l5", 1.0), ("e", "l1", 1.0)]
+    tastes = [("l1", 0, 1.0), ("l2", 0, 0.5), ("l2", 2, 0.5), ("l3", 1, 1.0), ("l5", 2, 1.0)]
+    vectors = predict._profile_vectors(
+        spark.createDataFrame(plays, "artist_id string, other string, weight double"),
+        spark.createDataFrame(tastes, "other string, gidx int, share double"),
+        3,
+        "audience",
+    )
+    got = {row.artist_id: list(row.audience.toArray()) for row in vectors.collect()}
+    # nobody who played d has a taste
+    assert got.keys() == {"a", "b", "c", "e"}
+    assert got["a"] == pytest.approx([3.5 / 8, 4 / 8, 0.5 / 8])
+    assert got["b"] == pytest.approx([0.5, 0, 0.5])
+    assert got["c"] == pytest.approx([0, 1, 0])
+    assert got["e"] == pytest.approx([0.5, 0, 0.5])
