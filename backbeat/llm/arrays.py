@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Text handled at a time. A longer text is handled alone, so memory follows it.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_FACTOR), -1, 1 << 64))

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -48,9 +48,8 @@ END_LETTERS = 8
 #: Every eighth bit of a hash, each as the lowest bit of a byte. Seven bytes are used.
 LANES = np.uint64(0x0001010101010101)
 BITS = 56
-#: What passages that are long enough are compared by: blocks and SimHash.
+#: Hashes of a passage's first and last words. Passages that share one are compared.
 BLOCKS = ("head", "tail", "head_longer", "tail_longer")
-COMPARED = (*BLOCKS, "one", "two")
 #: Words from which on a block is a third of the passage. Several changes in a long one
 #: are then more likely to leave a block alone.
 LONG_WORDS = 24
@@ -61,10 +60,8 @@ MOST_BITS = 34
 NEIGHBOURS = 3
 #: Passages of a large bucket that one task compares with all others of it.
 PASSAGES_PER_TASK = 1_000
-#: Places of passages broadcast at most; more are joined to their texts by shuffle.
-MAX_BROADCAST_PASSAGES = 1_000_000
-#: The same for tables that are joined to hashes alone, which are cheap to shuffle.
-MAX_BROADCAST_ROWS = 300_000
+#: Rows from which on a group is large, such as a line that stands in many documents.
+LARGE_GROUP = 1_000
 
 #: Letters and digits in lower case, and everything beyond ASCII.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -212,13 +209,13 @@ def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _comparable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Passages long enough to be compared for similarity, and by what. Those that repeat
-    within a batch are sent once."""
+    """Blocks of the passages long enough to be compared for similarity. Passages that
+    repeat within a batch are sent once."""
     for batch in chunks(batches, "text"):
         found = hashed_passages(*text_bytes(batch.column("text")))
         long = np.flatnonzero(found["long"])
         long = long[np.unique(found["passage"][long], return_index=True)[1]]
-        yield pa.RecordBatch.from_pydict({name: pa.array(found[name][long]) for name in ("passage", *COMPARED)})
+        yield pa.RecordBatch.from_pydict({name: pa.array(found[name][long]) for name in ("passage", *BLOCKS)})
 
 
 def _chosen(batch: pa.RecordBatch, column: str) -> np.ndarray:
@@ -228,7 +225,7 @@ def _chosen(batch: pa.RecordBatch, column: str) -> np.ndarray:
 
 
 def _normal_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words with single spaces between them, for the passages listed in ``places``."""
+    """Words with single spaces between them, and SimHash, of the passages listed in ``places``."""
     for batch in chunks(batches, "text"):
         data, ends = text_bytes(batch.column("text"))
         found = hashed_passages(data, ends)
@@ -241,6 +238,8 @@ def _normal_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "passage": pa.array(found["passage"][some]),
                 "normal": pa.array(normal, pa.string()),
                 "whole": pa.array(found["whole"][some]),
+                "one": pa.array(found["one"][some]),
+                "two": pa.array(found["two"][some]),
             }
         )
 
@@ -281,10 +280,12 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
 
-def _sized(table: DataFrame) -> DataFrame:
-    """The checkpointed table, marked for broadcast when it has few enough rows."""
-    table = table.checkpoint()
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+def _join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Each row with the columns of its group. ``size`` tells how many rows a group has:
+    those of large ones, of which there are few, stay where they are."""
+    large = F.broadcast(groups.where(F.col("size") >= LARGE_GROUP).drop("size"))
+    small = groups.where(F.col("size") < LARGE_GROUP).drop("size")
+    return rows.join(large, key).unionByName(rows.join(large, key, "left_anti").join(small, key))
 
 
 def _written(table: DataFrame) -> DataFrame:
@@ -298,48 +299,32 @@ def _written(table: DataFrame) -> DataFrame:
 def _with_places(docs: DataFrame, places: DataFrame, column: str, how: str) -> DataFrame:
     """Documents with the list of the places (``doc_id``, ``at``) that concern them."""
     doc, column = unused_names(docs, "doc", column)
-    listed = places.groupBy(F.col("doc_id").alias(doc)).agg(F.collect_set("at").alias(column)).checkpoint()
-    if (listed.agg(F.sum(F.size(column))).first()[0] or 0) <= MAX_BROADCAST_PASSAGES:
-        listed = F.broadcast(listed)
+    listed = places.groupBy(F.col("doc_id").alias(doc)).agg(F.collect_set("at").alias(column))
     return docs.join(listed, docs["doc_id"].eqNullSafe(F.col(doc)), how).drop(doc)
 
 
-def similar_passages(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+def shared_blocks(docs: DataFrame) -> DataFrame:
+    """Distinct passages of every bucket (``key``) of equal blocks that has several, with
+    its ``size``. Only hashes are shuffled, once; most passages share no block."""
+    keys = F.array_distinct(F.filter(F.array(*BLOCKS), lambda key: key != 0))
+    hashed = ", ".join(f"{name} long" for name in ("passage", *BLOCKS))
+    keyed = docs.select("text").mapInArrow(_comparable, hashed).select(F.explode(keys).alias("key"), "passage")
+    bucket = Window.partitionBy("key")
+    ends = [end("passage").over(bucket).alias(name) for end, name in ((F.min, "least"), (F.max, "most"))]
+    shared = keyed.select("key", "passage", *ends).where("least != most").select("key", "passage").distinct()
+    return _written(shared.select("key", "passage", F.count(F.lit(1)).over(bucket).alias("size")))
+
+
+def similar_passages(shared: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between distinct passages that are nearly the same.
 
-    ``distinct`` has ``passage`` and its first ``place``. All passages of a bucket of
+    ``texts`` has the normal forms of the passages in ``shared``. All passages of a bucket of
     equal blocks are compared with each other, but those of a large one in two steps: each
     first with the bucket's first and with those right before it in order of SimHash, then
     with all that this has not connected to it. So many copies with small changes take a
     few comparisons each, and no similar pair stays apart. Of connected passages, each has
     a link to the smallest.
     """
-    keys = F.filter(F.array(*BLOCKS), lambda key: key != 0)
-    hashed = ", ".join(f"{name} long" for name in ("passage", *COMPARED))
-    compared = docs.select("text").mapInArrow(_comparable, hashed).groupBy("passage")
-    compared = compared.agg(*(F.min(name).alias(name) for name in COMPARED))
-    keyed = compared.select("passage", "one", "two", F.explode(F.array_distinct(keys)).alias("key"))
-    bucket = Window.partitionBy("key")
-    ordered = bucket.orderBy("one", "two", "passage")
-    other = F.struct("one", "two", "passage")
-    others = [F.first(other).over(ordered), *(F.lag(other, n).over(ordered) for n in range(1, NEIGHBOURS + 1))]
-    size = F.count(F.lit(1)).over(bucket).alias("size")
-    shared = keyed.select("key", "passage", "one", "two", size, F.array(*others).alias("others")).where("size > 1")
-    large = F.col("size") > NEIGHBOURS + 2
-
-    def first_compared(other: Column) -> Column:
-        apart = sum(F.bit_count(F.col(half).bitwiseXOR(other[half])) for half in ("one", "two"))
-        return (other["passage"] != F.col("passage")) & (~large | (apart <= MOST_BITS))
-
-    near = F.transform(F.filter("others", first_compared), lambda other: other["passage"])
-    shared = _written(shared.select("key", "passage", "size", near.alias("others")))
-    wanted = _sized(shared.select("passage").distinct())
-    places = distinct.join(wanted, "passage").select("place.doc_id", "place.at")
-    texts = (
-        _with_places(docs.select("doc_id", "text"), places, "places", "inner").select("text", "places")
-        .mapInArrow(_normal_forms, "passage long, normal string, whole boolean")
-        .groupBy("passage").agg(F.min("normal").alias("normal"), F.min("whole").alias("whole")).checkpoint()
-    )
     allowed = f"cast(floor({1 - LEAST_SIMILARITY:.3f} * greatest(length(first), length(second))) as int)"
     # a part of a line that repeats only up to a point goes on with words of its own
     ends = " and ".join(f"{side}(first, {END_LETTERS}) = {side}(second, {END_LETTERS})" for side in ("left", "right"))
@@ -347,11 +332,21 @@ def similar_passages(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         f"((first_whole and second_whole) or ({ends})) and abs(length(first) - length(second)) <= {allowed}"
         f" and levenshtein(first, second, {allowed}) >= 0"
     )
-    a, b = F.col("passage"), F.col("other")
-    pairs = shared.select("passage", F.explode("others").alias("other"))
-    pairs = pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
-    links = pairs.join(texts.toDF("a", "first", "first_whole"), "a").join(texts.toDF("b", "second", "second_whole"), "b")
-    connected = connected_components(links.where(similar).select("a", "b"))
+    large = F.col("size") > NEIGHBOURS + 2
+    ordered = Window.partitionBy("key").orderBy("one", "two", "passage")
+    other = F.struct("passage", "one", "two", "normal", "whole")
+    first = F.when(F.row_number().over(ordered) > NEIGHBOURS + 1, F.first(other).over(ordered))
+    others = F.array(first, *(F.lag(other, n).over(ordered) for n in range(1, NEIGHBOURS + 1)))
+    apart = sum(F.bit_count(F.col(half).bitwiseXOR(F.col(f"other.{half}"))) for half in ("one", "two"))
+    pairs = (
+        shared.join(texts, "passage").select("*", others.alias("others")).select("*", F.explode("others").alias("other"))
+        .where(F.col("other").isNotNull() & (~large | (apart <= MOST_BITS)))
+        .selectExpr(
+            "passage as a", "normal as first", "whole as first_whole",
+            "other.passage as b", "other.normal as second", "other.whole as second_whole",
+        )
+    )
+    connected = connected_components(pairs.where(similar).select("a", "b"))
 
     tasks = F.ceil(F.col("size") / PASSAGES_PER_TASK).cast("int")
     rest = (
@@ -378,16 +373,26 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     hashed = f"doc_id {kind}, at int, passage long"
     every = _written(docs.select("doc_id", "text").mapInArrow(_hashes, hashed))
+    shared = shared_blocks(docs)
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "at")
-    distinct = _written(every.groupBy("passage").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")))
-    parts = connected_components(similar_passages(docs, distinct)).withColumnRenamed("node", "passage")
+    distinct = every.groupBy("passage").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("size"))
+    compared = shared.select("passage").distinct().withColumn("compared", F.lit(True))
+    distinct = _written(distinct.join(compared, "passage", "left").where("size > 1 or compared"))
+    texts = _written(
+        _with_places(docs.select("doc_id", "text"), distinct.where("compared").select("place.*"), "places", "inner")
+        .select("text", "places")
+        .mapInArrow(_normal_forms, "passage long, normal string, whole boolean, one long, two long")
+        .groupBy("passage").agg(*(F.min(name).alias(name) for name in ("normal", "whole", "one", "two")))
+    )
+    parts = connected_components(similar_passages(shared, texts)).withColumnRenamed("node", "passage")
     heads = parts.select(F.col("component").alias("passage"), "component").distinct()
-    grouped = distinct.join(parts.unionByName(heads), "passage", "left").where("n > 1 or component is not null")
-    grouped = grouped.select("passage", "place", F.coalesce("component", "passage").alias("component")).checkpoint()
-    stays = _sized(grouped.groupBy("component").agg(F.min("place").alias("stays")))
-    repeated = _sized(grouped.join(stays, "component").select("passage", "stays"))
+    grouped = distinct.join(parts.unionByName(heads), "passage", "left").where("size > 1 or component is not null")
+    grouped = _written(grouped.select("passage", "place", "size", F.coalesce("component", "passage").alias("component")))
+    stays = grouped.groupBy("component").agg(F.min("place").alias("stays"), F.count(F.lit(1)).alias("size"))
+    repeated = _join_groups(grouped.select("component", "passage", F.col("size").alias("n")), _written(stays), "component")
+    repeated = _written(repeated.select("passage", "stays", F.col("n").alias("size")))
     return (
-        every.select("doc_id", "at", "passage").join(repeated, "passage")
+        _join_groups(every.select("doc_id", "at", "passage"), repeated, "passage")
         .where(~place.eqNullSafe(F.col("stays"))).select("doc_id", "at")
     )
 

@@ -186,6 +186,15 @@ def test_all_similar_lines_go_where_many_begin_alike(spark, monkeypatch, togethe
     assert len(alone) > 30 and all(got[i] == lines[i] for i in alone)
 
 
+def test_lines_of_large_groups_go_as_those_of_small_ones(spark, monkeypatch):
+    monkeypatch.setattr(f, "LARGE_GROUP", 4)
+    common, similar, rare = (words(40_000 + i, 20) for i in range(3))
+    lines = [f"{' '.join(common)}\n{' '.join([*similar[:-1], words(41_000 + i, 1)[0]])}" for i in range(12)]
+    rows = [(i, line + (f"\n{' '.join(rare)}" if i in (3, 8) else ""), 0, "x") for i, line in enumerate(lines)]
+    got = {r[0]: r[1] for r in result(spark, rows)}
+    assert got == {0: rows[0][1], **dict.fromkeys(range(1, 12), ""), 3: " ".join(rare)}
+
+
 def edit_similarity(one, other):
     """By the table of all prefixes."""
     last = np.arange(len(other) + 1)
